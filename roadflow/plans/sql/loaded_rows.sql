@@ -11,8 +11,8 @@ raw AS (
 file_dates AS (
   SELECT source_file, "Date", any_value(folder) AS folder, count(*) AS row_count,
          max(max(arrived_at)) OVER (PARTITION BY source_file) AS arrived_at,
-         sum(count(*)) OVER (PARTITION BY source_file) AS file_rows,
-         sum(CASE WHEN "Date" IS NULL THEN count(*) ELSE 0 END) OVER (PARTITION BY source_file) AS bad_rows
+         CAST(sum(count(*)) OVER (PARTITION BY source_file) AS BIGINT) AS file_rows,
+         CAST(sum(CASE WHEN "Date" IS NULL THEN count(*) ELSE 0 END) OVER (PARTITION BY source_file) AS BIGINT) AS bad_rows
   FROM raw
   GROUP BY source_file, "Date"
 ),
