@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadflow import schema as S
 from roadflow.functions.dates import is_weekday
+from roadflow.functions.runs import longest_positive_run
 from roadflow.functions.slots import array_total, clamped, count_where
 
 
@@ -91,55 +92,27 @@ def daily_outliers(loaded: DataFrame, threshold: float = 3.0, min_days: int = 5)
     )
 
 
-def _longest_positive_run(values):
-    """Struct(start, length, value) of the longest run of one non-NULL value above 0
-    (earliest among equally long runs); length 0 when there is none."""
-    none_int = F.lit(None).cast("int")
-    init = F.struct(
-        F.lit(-1).alias("best_start"), F.lit(0).alias("best_len"), none_int.alias("best_val"),
-        F.lit(0).alias("cur_start"), F.lit(0).alias("cur_len"), none_int.alias("cur_val"),
-    )
-
-    def step(acc, i):
-        x = values[i]
-        positive = x.isNotNull() & (x > 0)
-        extends = positive & (acc["cur_len"] > 0) & (x == acc["cur_val"])
-        cur_start = F.when(extends, acc["cur_start"]).otherwise(i)
-        cur_len = F.when(extends, acc["cur_len"] + 1).when(positive, F.lit(1)).otherwise(F.lit(0))
-        cur_val = F.when(positive, x).otherwise(none_int)
-        better = cur_len > acc["best_len"]
-        return F.struct(
-            F.when(better, cur_start).otherwise(acc["best_start"]).alias("best_start"),
-            F.when(better, cur_len).otherwise(acc["best_len"]).alias("best_len"),
-            F.when(better, cur_val).otherwise(acc["best_val"]).alias("best_val"),
-            cur_start.alias("cur_start"),
-            cur_len.alias("cur_len"),
-            cur_val.alias("cur_val"),
-        )
-
-    return F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), init, step)
-
-
 def stuck_detectors(loaded: DataFrame, min_run: int = 12) -> DataFrame:
     """Detector-days that look faulty: every reading 0, or one positive value held
     for at least ``min_run`` consecutive slots.  Each distinct (site, detector,
     Date, readings) counts once."""
     days = loaded.select(S.SITE, S.DETECTOR, "Date", "readings").distinct()
-    values = clamped("readings")
+    # Clamping turns negatives into 0, which is not positive, so runs of positive
+    # values and "all zero after clamping" (every reading <= 0) need no clamp.
     flagged = days.select(
         S.SITE, S.DETECTOR, "Date",
-        F.coalesce(F.forall(values, lambda x: x == 0), F.lit(False)).alias("all_zero"),
-        _longest_positive_run(values).alias("run"),
+        F.coalesce(F.forall("readings", lambda x: x <= 0), F.lit(False)).alias("all_zero"),
+        longest_positive_run("readings").alias("run"),
     )
     kind = (
         F.when(F.col("all_zero"), F.lit("all_zero"))
-        .when(F.col("run.best_len") >= min_run, F.lit("flat_run"))
+        .when(F.col("run.run_length") >= min_run, F.lit("flat_run"))
     )
     return flagged.withColumn("kind", kind).filter(F.col("kind").isNotNull()).select(
         S.SITE, S.DETECTOR, "Date", "kind",
-        F.when(F.col("all_zero"), F.lit(0)).otherwise(F.col("run.best_start")).cast("int").alias("run_start"),
-        F.when(F.col("all_zero"), F.lit(S.SLOTS)).otherwise(F.col("run.best_len")).cast("int").alias("run_length"),
-        F.when(F.col("all_zero"), F.lit(0)).otherwise(F.col("run.best_val")).cast("int").alias("run_value"),
+        F.when(F.col("all_zero"), F.lit(0)).otherwise(F.col("run.run_start")).cast("int").alias("run_start"),
+        F.when(F.col("all_zero"), F.lit(S.SLOTS)).otherwise(F.col("run.run_length")).cast("int").alias("run_length"),
+        F.when(F.col("all_zero"), F.lit(0)).otherwise(F.col("run.run_value")).cast("int").alias("run_value"),
     )
 
 

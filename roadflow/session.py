@@ -34,6 +34,7 @@ def build_session(
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.codegen.maxFields", str(WIDE_ROW_FIELDS))
         .config("spark.sql.adaptive.enabled", "true")
