@@ -21,10 +21,18 @@ def clamp(c: Column | str) -> Column:
     return F.when(v < 0, F.lit(0)).otherwise(v)
 
 
+# Slot start labels, built from the slot rule: slot n starts at n div 4 hours, n mod 4 quarters.
+SLOT_LABELS = [f"{n // 4:02d}:{n % 4 * S.SLOT_MINUTES:02d}" for n in range(S.SLOTS)]
+
+
 def time_label(slot: Column | str) -> Column:
-    """Slot start as zero-padded ``HH:mm``: slot 69 gives ``17:15``."""
-    s = _col(slot)
-    return F.format_string("%02d:%02d", F.floor(s / 4).cast("int"), (s % 4) * S.SLOT_MINUTES)
+    """Slot start as zero-padded ``HH:mm``: slot 69 gives ``17:15``.
+
+    A lookup in a constant array of the 96 labels (NULL outside 0..95), which is
+    much cheaper per row than formatting text.
+    """
+    labels = F.array(*[F.lit(label) for label in SLOT_LABELS])
+    return F.try_element_at(labels, _col(slot).cast("int") + 1)
 
 
 def slot_of_label(label: Column | str) -> Column:
@@ -50,6 +58,36 @@ def clamped(readings: Column | str) -> Column:
     return F.transform(_col(readings), lambda x: F.when(x < 0, F.lit(0)).otherwise(x))
 
 
+def clamped_elements(readings: Column | str, n: int = S.SLOTS) -> list[Column]:
+    """The first ``n`` elements of a reading array, each clamped (negatives to 0).
+
+    Indexing before clamping keeps the work in generated code: over an array
+    built from the wide columns, ``array(V00, ..)[i]`` folds back to ``Vi``.
+    """
+    arr = _col(readings)
+    return [clamp(arr[i]) for i in range(n)]
+
+
+def total_of(values: list[Column]) -> Column:
+    """Sum of the non-NULL values as a long, NULL when every value is NULL."""
+    total = None
+    all_null = None
+    for v in values:
+        term = F.coalesce(v.cast("bigint"), F.lit(0).cast("bigint"))
+        total = term if total is None else total + term
+        all_null = v.isNull() if all_null is None else all_null & v.isNull()
+    return F.when(all_null, F.lit(None).cast("bigint")).otherwise(total)
+
+
+def count_true(conditions: list[Column]) -> Column:
+    """Number of conditions that hold (NULL counts as false), as a long."""
+    total = None
+    for c in conditions:
+        term = F.when(c, F.lit(1).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+        total = term if total is None else total + term
+    return total
+
+
 def array_total(values: Column | str) -> Column:
     """Sum of the non-NULL elements as a long, NULL when every element is NULL."""
     return F.aggregate(

@@ -16,15 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow import schema as S
-from roadflow.functions.slots import array_total, clamped, time_label
+from roadflow.functions.slots import clamped_elements, time_label, total_of
 
 
 def slot_sums(loaded: DataFrame, keys: Sequence[Column | str], out: str = "sums") -> DataFrame:
     """Group loaded rows by ``keys``; ``out`` holds the 96 per-slot sums of clamped
     readings (NULL where every reading of the slot is NULL)."""
-    values = clamped("readings")
-    staged = loaded.select(*keys, values.alias("_r"))
-    sums = [F.sum(F.col("_r")[i]).alias(f"_s{i}") for i in range(S.SLOTS)]
+    staged = loaded.select(*keys, F.col("readings").alias("_r"))
+    sums = [F.sum(v).alias(f"_s{i}") for i, v in enumerate(clamped_elements("_r"))]
     agg = staged.groupBy(*staged.columns[:-1]).agg(*sums)
     return agg.select(
         *[c for c in agg.columns if not c.startswith("_s")],
@@ -43,7 +42,7 @@ def explode_slots(df: DataFrame, array_col: str, value: str, label: bool = True)
 
 def row_totals(loaded: DataFrame) -> Column:
     """Per loaded row: the sum of its clamped readings, NULL when all are NULL."""
-    return array_total(clamped("readings"))
+    return total_of(clamped_elements("readings"))
 
 
 def detector_volume(loaded: DataFrame) -> DataFrame:

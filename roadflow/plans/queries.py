@@ -76,11 +76,6 @@ def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
     return audit.redelivery_changes(loading.with_date(c), loading.load_plan(c))
 
 
-def ingest_daily_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The loaded rows (what a load of every delivered file leaves in the raw store)."""
-    return loaded(spark, folder)
-
-
 # Star schema ----------------------------------------------------------------------
 
 def dim_region(spark: SparkSession, folder: str) -> DataFrame:
