@@ -121,23 +121,11 @@ def build_star(store: TableStore, dates: Sequence[dt.date] | None = None) -> Non
     if dates is None:
         store.write(S.FACT_TABLE, fact, ("Date",))
     elif dates:
-        store.overwrite_partitions(S.FACT_TABLE, fact, ("Date",))
-        _clear_vanished_dates(store, S.FACT_TABLE, fact, dates)
+        store.replace_partitions(S.FACT_TABLE, fact, "Date", dates)
     for name, dim in star.dimensions(raw).items():
         store.write(name, dim, keep_schema=True)
 
 
-def _clear_vanished_dates(store: TableStore, name: str, written: DataFrame, dates) -> None:
-    """Remove partitions of ``dates`` that the new rows no longer hold."""
-    present = {r[0] for r in written.select("Date").distinct().collect()}
-    path = store.current_path(name)
-    for day in dates:
-        if day not in present and path is not None:
-            folder = f"{path}/Date={day.isoformat()}"
-            if store._exists(folder):
-                store._fs.delete(store._Path(folder), True)
-
-
 # Marts layer --------------------------------------------------------------------------
 
 def build_marts(store: TableStore, dates: Sequence[dt.date] | None = None, bands=S.CONGESTION_BANDS) -> None:

@@ -121,6 +121,22 @@ class TableStore:
         )
         return path
 
+    def replace_partitions(self, name: str, df: DataFrame, column: str, values) -> None:
+        """Make partitions ``column=v`` for every ``v`` in ``values`` hold exactly
+        the rows of ``df`` (a value without rows in ``df`` ends up empty)."""
+        values = list(values)
+        if not values:
+            return
+        self.overwrite_partitions(name, df, (column,))
+        present = {r[0] for r in df.select(column).distinct().collect()}
+        path = self.current_path(name)
+        for value in values:
+            if value not in present and path is not None:
+                text = value.isoformat() if hasattr(value, "isoformat") else str(value)
+                folder = self._Path(f"{path}/{column}={text}")
+                if self._fs.exists(folder):
+                    self._fs.delete(folder, True)
+
     def append(self, name: str, df: DataFrame) -> str:
         """Append rows to a small log table (created on first use)."""
         path = self.current_path(name)
