@@ -82,21 +82,23 @@ def ingest(store: TableStore, counts: DataFrame) -> dict:
     return {"accepted_files": accepted, "refused_files": n_refused, "replaced": replaced}
 
 
-def ingest_csv_files(store: TableStore, files: Iterable[tuple[str, dt.datetime | None]]) -> dict:
+def ingest_csv_files(
+    store: TableStore,
+    files: Iterable[tuple[str, dt.datetime | None]],
+    sources: dict[str, str] | None = None,
+) -> dict:
     """Read delivered CSV files (path, arrival time) by header and load them.
 
     Every file is checked for its required columns before anything is loaded.
     Files with different header layouts are read one by one and combined by
-    column name.
+    column name.  ``sources`` maps a path to the ``source_file`` name to record
+    (by default the path itself).
     """
-    from roadflow.sources.csv_files import read_daily_csv
+    from roadflow.sources.csv_files import read_daily_csvs
 
-    frames = [read_daily_csv(store.spark, path, arrived) for path, arrived in files]
-    if not frames:
+    combined = read_daily_csvs(store.spark, files, sources)
+    if combined is None:
         return {"accepted_files": 0, "refused_files": 0, "replaced": []}
-    combined = frames[0]
-    for frame in frames[1:]:
-        combined = combined.unionByName(frame, allowMissingColumns=True)
     return ingest(store, combined)
 
 
