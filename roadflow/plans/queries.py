@@ -17,6 +17,7 @@ from roadflow.operators import (
     insights,
     loading,
     marts,
+    models,
     regions,
     register,
     sketches,
@@ -239,3 +240,13 @@ def exact_volume_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_sites(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_top_sites(loaded(spark, folder))
+
+
+# Models ------------------------------------------------------------------------------
+
+def slot_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.slot_volume_forecast(loaded(spark, folder))
+
+
+def detector_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.detector_profile_clusters(loaded(spark, folder))
