@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from roadflow import schema as S
 from roadflow.functions.dates import parse_day_first
 from roadflow.functions.slots import readings_array
+from roadflow.operators.joins import broadcast_if_small
 from roadflow.operators.loading import file_manifest
+from roadflow.session import cut_lineage
 
 
 def parse_raw_dates(counts: DataFrame) -> DataFrame:
@@ -72,8 +74,23 @@ def late_files(plan: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(counts: DataFrame) -> DataFrame:
-    """Groups of delivered lines equal in every column (NULL equal to NULL), with their copies."""
-    groups = counts.groupBy(*counts.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Groups of delivered lines equal in every column (NULL equal to NULL), with their copies.
+
+    Equal lines share (file, site, detector, date text), so those narrow keys are
+    counted first and only lines whose key repeats are grouped by every column;
+    the wide lines of all other keys are never shuffled.
+    """
+    key = [S.SOURCE_FILE, S.SITE, S.DETECTOR, S.RAW_DATE]
+    repeated = (
+        counts.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(*key)
+    )
+    # Null-safe join: a NULL date text or site still matches its own kind.
+    candidates = counts.alias("_c").join(
+        broadcast_if_small(cut_lineage(repeated)).alias("_k"),
+        [F.col(f"_c.{c}").eqNullSafe(F.col(f"_k.{c}")) for c in key],
+        "left_semi",
+    )
+    groups = candidates.groupBy(*counts.columns).agg(F.count(F.lit(1)).alias("copies"))
     return groups.filter(F.col("copies") > 1).select(
         S.SITE, S.DETECTOR, S.RAW_DATE, S.SOURCE_FILE, F.col("copies").cast("bigint")
     )
@@ -117,7 +134,7 @@ def redelivery_changes(counts_with_date: DataFrame, plan: DataFrame) -> DataFram
         F.when(F.col("pos") == 1, F.lit("first")).otherwise(F.lit("last")).alias("side"),
     )
     lines = (
-        counts_with_date.join(sides, [S.SOURCE_FILE, "Date"], "inner")
+        counts_with_date.join(broadcast_if_small(sides), [S.SOURCE_FILE, "Date"], "inner")
         .select(
             "folder", "Date", "side", S.SITE, S.DETECTOR,
             F.transform(readings_array(), lambda x: F.coalesce(x, F.lit(_NULL_READING))).alias("r"),

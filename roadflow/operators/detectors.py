@@ -13,33 +13,31 @@ from pyspark.sql import functions as F
 from roadflow import schema as S
 from roadflow.functions.dates import is_weekday
 from roadflow.functions.runs import longest_positive_run
-from roadflow.functions.slots import array_total, clamped, count_where
+from roadflow.functions.slots import clamp
+from roadflow.operators.wide import group_totals
 
 
 def daily_detector_totals(loaded: DataFrame) -> DataFrame:
-    """Per (site, detector, Date): rows, clamped volume, and NULL/negative/zero reading counts."""
-    r = F.col("readings")
-    per_row = loaded.select(
-        S.SITE, S.DETECTOR, "Date",
-        array_total(clamped(r)).alias("total"),
-        count_where(r, lambda x: x.isNull()).alias("nulls"),
-        count_where(r, lambda x: x < 0).alias("negatives"),
-        count_where(r, lambda x: x == 0).alias("zeros"),
-    )
-    return per_row.groupBy(S.SITE, S.DETECTOR, "Date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("row_count"),
-        F.sum("total").cast("bigint").alias("daily_volume"),
-        F.sum("nulls").cast("bigint").alias("null_slots"),
-        F.sum("negatives").cast("bigint").alias("negative_slots"),
-        F.sum("zeros").cast("bigint").alias("zero_slots"),
+    """Per (site, detector, Date): rows, clamped volume, and NULL/negative/zero reading counts.
+
+    One pass: the readings are exploded and every figure is an aggregate over
+    them (each loaded row contributes exactly 96 readings).
+    """
+    keys = [S.SITE, S.DETECTOR, "Date"]
+    x = F.col("_x")
+    staged = loaded.select(*keys, F.explode("readings").alias("_x"))
+    return staged.groupBy(*keys).agg(
+        (F.count(F.lit(1)) / F.lit(S.SLOTS)).cast("bigint").alias("row_count"),
+        F.sum(clamp(x)).cast("bigint").alias("daily_volume"),
+        F.count_if(x.isNull()).cast("bigint").alias("null_slots"),
+        F.count_if(x < 0).cast("bigint").alias("negative_slots"),
+        F.count_if(x == 0).cast("bigint").alias("zero_slots"),
     )
 
 
 def daily_volumes(loaded: DataFrame, keys=(S.SITE, S.DETECTOR, "Date")) -> DataFrame:
     """Clamped daily volume per ``keys`` (NULL when every reading is NULL)."""
-    return loaded.groupBy(*keys).agg(
-        F.sum(array_total(clamped("readings"))).cast("bigint").alias("daily_volume")
-    )
+    return group_totals(loaded, list(keys), "daily_volume")
 
 
 def detector_share(loaded: DataFrame) -> DataFrame:

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from roadflow import schema as S
 from roadflow.functions.dates import is_weekday
-from roadflow.functions.slots import array_total, clamped, clock_hour_of_label, slot_of_label, time_label
+from roadflow.functions.slots import (
+    array_total,
+    clamp,
+    clock_hour_of_label,
+    slot_of_label,
+    time_label,
+    total_of,
+)
 
 
 def peak_hours(region_volume: DataFrame, k: int = 1) -> DataFrame:
@@ -128,10 +135,10 @@ def region_day_wide_from_marts(region_volume: DataFrame) -> DataFrame:
 
 def peak_period_volumes(loaded: DataFrame, morning=(28, 35), evening=(64, 71)) -> DataFrame:
     """Morning and evening peak-period volumes per site and day, and which is larger."""
-    values = clamped("readings")
+    r = F.col("readings")
 
     def window_total(first, last):
-        return array_total(F.slice(values, first + 1, last - first + 1))
+        return total_of([clamp(r[i]) for i in range(first, last + 1)])
 
     per_row = loaded.select(
         S.SITE, "Date", window_total(*morning).alias("am"), window_total(*evening).alias("pm")
@@ -149,22 +156,19 @@ def peak_period_volumes(loaded: DataFrame, morning=(28, 35), evening=(64, 71)) -
 
 
 def clock_hour_volume(loaded: DataFrame) -> DataFrame:
-    """Quarter-hour volumes rolled up to clock hours per region, site, detector and day."""
-    values = clamped("readings")
-    hours = F.transform(
-        F.sequence(F.lit(0), F.lit(S.SLOTS // 4 - 1)),
-        lambda h: F.struct(
-            h.alias("clock_hour"),
-            array_total(F.slice(values, h * 4 + 1, 4)).alias("volume"),
-            F.size(F.filter(F.slice(values, h * 4 + 1, 4), lambda x: x.isNotNull())).alias("reported"),
-        ),
-    )
-    per_hour = loaded.select(S.REGION, S.SITE, S.DETECTOR, "Date", F.explode(hours).alias("h"))
-    return per_hour.groupBy(
-        S.REGION, S.SITE, S.DETECTOR, "Date", F.col("h.clock_hour").cast("int").alias("clock_hour")
+    """Quarter-hour volumes rolled up to clock hours per region, site, detector and day.
+
+    The readings are exploded with their slot and grouped by slot div 4; the
+    partial aggregate folds each row's four readings per hour before the shuffle.
+    """
+    staged = loaded.select(
+        S.REGION, S.SITE, S.DETECTOR, "Date", F.posexplode("readings").alias("slot", "x")
+    )
+    return staged.groupBy(
+        S.REGION, S.SITE, S.DETECTOR, "Date", F.floor(F.col("slot") / 4).cast("int").alias("clock_hour")
     ).agg(
-        F.sum("h.volume").cast("bigint").alias("volume"),
-        F.sum("h.reported").cast("bigint").alias("slots_reported"),
+        F.sum(clamp("x")).cast("bigint").alias("volume"),
+        F.count("x").cast("bigint").alias("slots_reported"),
     )
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from roadflow import schema as S
 from roadflow.functions.regions import region_key
-from roadflow.functions.slots import array_total, clamped, congestion_flag, time_label
+from roadflow.functions.slots import array_total, congestion_flag, time_label
 from roadflow.operators.joins import broadcast_if_small
-from roadflow.operators.wide import row_totals, slot_sums
+from roadflow.operators.wide import group_totals, slot_sums
 
 
 def _codes(region_codes: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def region_normalization(loaded: DataFrame, region_codes: DataFrame) -> DataFram
 
 def region_rollup(loaded: DataFrame, region_codes: DataFrame) -> DataFrame:
     """Volume per canonical region, per district and overall in one result."""
-    per_region = loaded.groupBy(S.REGION).agg(F.sum(row_totals(loaded)).alias("v"))
+    per_region = group_totals(loaded, [S.REGION], "v")
     keyed = per_region.withColumn("region_key", region_key(S.REGION))
     joined = keyed.join(_codes(region_codes), F.col("region_key") == F.col("matched_code"), "left")
     rolled = joined.rollup("district", F.col("matched_code").alias("region_code")).agg(
@@ -92,9 +92,7 @@ def region_dashboard_daily(loaded: DataFrame, region_codes: DataFrame, threshold
 def week_over_week(loaded: DataFrame) -> DataFrame:
     """Each region's ISO-week volume against the preceding ISO week."""
     week_start = F.date_trunc("week", F.col("Date")).cast("date")
-    weekly = loaded.groupBy(S.REGION, week_start.alias("week_start")).agg(
-        F.sum(array_total(clamped("readings"))).cast("bigint").alias("weekly_volume")
-    )
+    weekly = group_totals(loaded, [S.REGION, week_start.alias("week_start")], "weekly_volume")
     order = Window.partitionBy(S.REGION).orderBy("week_start")
     prev_start = F.lag("week_start").over(order)
     prev_volume = F.when(prev_start == F.date_sub("week_start", 7), F.lag("weekly_volume").over(order))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadflow import schema as S
 from roadflow.functions.regions import lane_key
-from roadflow.operators.wide import row_totals
+from roadflow.operators.wide import group_totals
 
 _CONTENT = ["site", "detector", "lane_type", "movement_direction", "description", "updated_at"]
 
@@ -53,7 +53,7 @@ def enrich_dim_detector(dim_detector: DataFrame, register: DataFrame) -> DataFra
 
 def detector_volume_by_lane(loaded: DataFrame, register: DataFrame) -> DataFrame:
     """Detectors and clamped volume per normalized lane type of the current entry."""
-    per_detector = loaded.groupBy(S.SITE, S.DETECTOR).agg(F.sum(row_totals(loaded)).alias("v"))
+    per_detector = group_totals(loaded, [S.SITE, S.DETECTOR], "v")
     current = current_entries(register).select(
         F.col("site").alias(S.SITE), F.col("detector").alias(S.DETECTOR), lane_key("lane_type").alias("lane_key")
     )

@@ -15,17 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow import schema as S
-from roadflow.functions.slots import clamped
-from roadflow.operators.wide import row_totals
+from roadflow.functions.slots import clamp
+from roadflow.operators.wide import group_totals
 
 PERCENTILES = (0.5, 0.9, 0.99)
 
 
 def _volumes(loaded: DataFrame, *keys) -> DataFrame:
     """Non-NULL clamped slot volumes, one row per value, with ``keys``."""
-    return loaded.select(
-        *keys, F.explode(F.filter(clamped("readings"), lambda x: x.isNotNull())).alias("v")
-    )
+    values = loaded.select(*keys, F.explode("readings").alias("v"))
+    return values.filter(F.col("v").isNotNull()).select(*keys, clamp("v").alias("v"))
 
 
 def approx_distinct_detectors(loaded: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -37,8 +36,11 @@ def approx_distinct_detectors(loaded: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
-def approx_volume_percentiles(loaded: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Median, 90th and 99th percentile slot volume per region from quantile sketches."""
+def approx_volume_percentiles(loaded: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Median, 90th and 99th percentile slot volume per region from quantile sketches.
+
+    ``accuracy`` 1000 bounds the rank error by n/1000, a tenth of the 1% allowed.
+    """
     values = _volumes(loaded, S.REGION)
     agg = values.groupBy(S.REGION).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_values"),
@@ -72,7 +74,7 @@ def approx_top_sites(loaded: DataFrame, min_share: float = 0.01) -> DataFrame:
     Per-site totals are exact (one partial aggregate per task) and the grand
     total is one number, so the shares are exact estimates.
     """
-    per_site = loaded.groupBy(S.SITE).agg(F.sum(row_totals(loaded)).alias("v"))
+    per_site = group_totals(loaded, [S.SITE], "v")
     total = per_site.agg(F.sum("v")).first()[0] or 0
     if total == 0:
         return per_site.select(S.SITE, F.lit(None).cast("double").alias("share_estimate")).limit(0)

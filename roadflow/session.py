@@ -26,13 +26,18 @@ def build_session(
     master: str = "local[*]",
     app_name: str = "roadflow",
     shuffle_partitions: int = 8,
+    driver_memory: str = "12g",
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with the settings used by the jobs."""
+    """Create (or reuse) a session with the settings used by the jobs.
+
+    ``driver_memory`` matters in local mode, where the driver runs every task.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
