@@ -193,3 +193,66 @@ def congestion_episodes(flags: DataFrame) -> DataFrame:
         "slots",
         "peak_volume",
     )
+
+
+# The same analyses from per-day slot arrays ------------------------------------------------
+#
+# ``detector_slots`` holds (NM_REGION, site, detector, Date, sums) and
+# ``region_slots`` (NM_REGION, Date, sums), where ``sums`` are the 96 slot
+# volumes (see :func:`roadflow.operators.wide.slot_sums`).  Counting congested
+# slots on these arrays avoids generating one row per detector slot.
+
+def _lowest_bound(bands=S.CONGESTION_BANDS) -> int:
+    return min(bound for _, bound in bands)
+
+
+def congested_regions_from_slots(detector_slots: DataFrame, k: int = 3, bands=S.CONGESTION_BANDS) -> DataFrame:
+    """:func:`congested_regions` from per-detector-day slot arrays."""
+    bound = _lowest_bound(bands)
+    per_row = detector_slots.select(S.REGION, F.size(F.filter("sums", lambda v: v > bound)).alias("c"))
+    counts = per_row.groupBy(S.REGION).agg(F.sum("c").cast("bigint").alias("congested_slots"))
+    top = counts.orderBy(F.col("congested_slots").desc(), F.col(S.REGION).asc_nulls_last()).limit(k)
+    order = Window.orderBy(F.col("congested_slots").desc(), F.col(S.REGION).asc_nulls_last())
+    return top.select(S.REGION, "congested_slots", F.row_number().over(order).cast("int").alias("rank"))
+
+
+def congestion_heatmap_from_slots(detector_slots: DataFrame, bands=S.CONGESTION_BANDS) -> DataFrame:
+    """:func:`congestion_heatmap` from per-detector-day slot arrays."""
+    bound = _lowest_bound(bands)
+    counts = detector_slots.groupBy(S.REGION).agg(
+        *[F.count_if(F.col("sums")[i] > bound).alias(f"_c{i}") for i in range(S.SLOTS)]
+    )
+    long = counts.select(
+        S.REGION, F.posexplode(F.array(*[F.col(f"_c{i}") for i in range(S.SLOTS)])).alias("slot", "congested_slots")
+    )
+    order = Window.partitionBy(S.REGION).orderBy(F.col("congested_slots").desc(), F.col("slot"))
+    return long.select(
+        S.REGION,
+        time_label("slot").alias("Time_Label"),
+        F.col("congested_slots").cast("bigint").alias("congested_slots"),
+        F.row_number().over(order).cast("int").alias("rank_in_region"),
+    )
+
+
+def top_slots_from_region_slots(region_slots: DataFrame, k: int = 3) -> DataFrame:
+    """:func:`top_slots_per_region_day` from per-region-day slot arrays: each
+    row's non-NULL slots sorted by volume (descending), then slot (ascending)."""
+    ranked = F.slice(
+        F.sort_array(
+            F.filter(
+                F.transform("sums", lambda v, i: F.struct(v.alias("v"), (-i).alias("neg_slot"))),
+                lambda p: p["v"].isNotNull(),
+            ),
+            asc=False,
+        ),
+        1,
+        k,
+    )
+    top = region_slots.select(S.REGION, "Date", F.posexplode(ranked).alias("pos", "p"))
+    return top.select(
+        S.REGION,
+        "Date",
+        (F.col("pos") + 1).cast("int").alias("rank"),
+        time_label(-F.col("p.neg_slot")).alias("Time_Label"),
+        F.col("p.v").cast("bigint").alias("Hourly_Volume"),
+    )

@@ -132,8 +132,12 @@ def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
     return insights.peak_hours(region_volume(spark, folder))
 
 
+def _detector_slots(spark: SparkSession, folder: str) -> DataFrame:
+    return wide.slot_sums(loaded(spark, folder), [S.REGION, S.SITE, S.DETECTOR, "Date"])
+
+
 def congested_regions(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.congested_regions(congestion_flags(spark, folder))
+    return insights.congested_regions_from_slots(_detector_slots(spark, folder))
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,11 +145,12 @@ def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def busiest_detectors(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.busiest_detectors(detector_volume(spark, folder))
+    totals = wide.group_totals(loaded(spark, folder), [S.SITE, S.DETECTOR], "Hourly_Volume")
+    return insights.busiest_detectors(totals)
 
 
 def congestion_heatmap(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.congestion_heatmap(congestion_flags(spark, folder))
+    return insights.congestion_heatmap_from_slots(_detector_slots(spark, folder))
 
 
 def congestion_episodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +158,7 @@ def congestion_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_slots_per_region_day(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.top_slots_per_region_day(region_volume(spark, folder))
+    return insights.top_slots_from_region_slots(wide.slot_sums(loaded(spark, folder), [S.REGION, "Date"]))
 
 
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:

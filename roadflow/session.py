@@ -8,6 +8,8 @@ that limit for the session that runs these jobs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 WIDE_ROW_FIELDS = 256
@@ -60,14 +62,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialize ``df`` as Parquet in the shared checkpoint folder and read it back.
 
-    Reliable checkpoints survive the loss of an executor.  Without a configured
+    The result depends only on the written files, which survive the loss of an
+    executor.  One columnar write is cheaper than an RDD checkpoint, which
+    computes the frame twice and stores serialized rows.  Without a configured
     folder the frame is returned unchanged and is recomputed where reused.
     """
     folder = checkpoint_dir(df.sparkSession)
     if not folder:
         return df
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        df.sparkSession.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = f"{folder.rstrip('/')}/roadflow-frames/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
