@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow import schema as S
-from roadflow.plans import checks, pipeline
+from roadflow.plans import checks, stages
 from roadflow.plans.store import TableStore
 from roadflow.session import checkpoint_dir
 from roadflow.sources import tables
@@ -32,33 +32,33 @@ def new_store(spark: SparkSession) -> TableStore:
 
 def _rebuilt(spark: SparkSession, folder: str) -> TableStore:
     store = new_store(spark)
-    pipeline.full_rebuild(store, tables.detector_counts(spark, folder))
+    stages.full_rebuild(store, tables.detector_counts(spark, folder))
     return store
 
 
 def ingest_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load every delivered file into an empty raw store; the stored loaded rows."""
     store = new_store(spark)
-    pipeline.ingest(store, tables.detector_counts(spark, folder))
-    return pipeline.read_raw(store).select(*S.LOADED_COLUMNS)
+    stages.ingest(store, tables.detector_counts(spark, folder))
+    return stages.read_raw(store).select(*S.LOADED_COLUMNS)
 
 
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Load, then build the star schema; the stored fact."""
     store = new_store(spark)
-    pipeline.ingest(store, tables.detector_counts(spark, folder))
-    pipeline.build_star(store)
-    return pipeline.read_fact(store)
+    stages.ingest(store, tables.detector_counts(spark, folder))
+    stages.build_star(store)
+    return stages.read_fact(store)
 
 
 def build_gold_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Load, star schema and marts; the stored congestion mart."""
-    return pipeline.read_mart(_rebuilt(spark, folder), S.MART_TABLES[3])
+    return stages.read_mart(_rebuilt(spark, folder), S.MART_TABLES[3])
 
 
 def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """The whole chain from empty storage; the stored monthly mart."""
-    return pipeline.read_mart(_rebuilt(spark, folder), S.MART_TABLES[2])
+    return stages.read_mart(_rebuilt(spark, folder), S.MART_TABLES[2])
 
 
 def daily_refresh(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_REFRESH_CUTOFF) -> DataFrame:
@@ -66,9 +66,10 @@ def daily_refresh(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAUL
     the stored region mart."""
     counts = tables.detector_counts(spark, folder)
     store = new_store(spark)
-    pipeline.full_rebuild(store, counts.filter(F.col(S.ARRIVED_AT) < F.lit(cutoff)))
-    pipeline.daily_refresh(store, counts.filter(F.col(S.ARRIVED_AT) >= F.lit(cutoff)))
-    return pipeline.read_mart(store, S.MART_TABLES[0])
+    at = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")  # no time zone applies
+    stages.full_rebuild(store, counts.filter(F.col(S.ARRIVED_AT) < at))
+    stages.daily_refresh(store, counts.filter(F.col(S.ARRIVED_AT) >= at))
+    return stages.read_mart(store, S.MART_TABLES[0])
 
 
 def backfill_date_range(
@@ -76,24 +77,24 @@ def backfill_date_range(
 ) -> DataFrame:
     """Full build, then a rebuild of ``first``..``last``; the detector mart in range."""
     store = _rebuilt(spark, folder)
-    pipeline.backfill(store, first, last)
-    mart = pipeline.read_mart(store, S.MART_TABLES[1])
+    stages.backfill(store, first, last)
+    mart = stages.read_mart(store, S.MART_TABLES[1])
     return mart.filter(F.col("Date").between(F.lit(first), F.lit(last)))
 
 
 def fact_layout_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     """Star schema, then the fact rewritten clustered; the rewritten fact."""
     store = new_store(spark)
-    pipeline.ingest(store, tables.detector_counts(spark, folder))
-    pipeline.build_star(store)
-    pipeline.rewrite_fact_layout(store)
-    return pipeline.read_fact(store)
+    stages.ingest(store, tables.detector_counts(spark, folder))
+    stages.build_star(store)
+    stages.rewrite_fact_layout(store)
+    return stages.read_fact(store)
 
 
 def reset_layer(spark: SparkSession, folder: str, layer: str = "marts") -> DataFrame:
     """Full build, then drop one layer; which tables existed before the reset."""
     store = _rebuilt(spark, folder)
-    dropped = pipeline.reset_layer(store, layer)
+    dropped = stages.reset_layer(store, layer)
     return spark.createDataFrame(dropped, "table_name string, existed boolean")
 
 

@@ -66,7 +66,8 @@ def ingest(store: TableStore, counts: DataFrame) -> dict:
         .select(S.SOURCE_FILE, "Date", "folder")
     )
     replaced = [(r["folder"], r["Date"]) for r in winners.select("folder", "Date").collect()]
-    if replaced:
+    if replaced or not store.exists(S.RAW_TABLE):
+        # With no winner this only creates the (empty) raw table on first use.
         rows = loading.select_loaded(loading.with_date(counts), winners.select(S.SOURCE_FILE, "Date"))
         rows = rows.withColumn(FEED, F.regexp_extract(S.SOURCE_FILE, r"^(.*)/", 1))
         store.overwrite_partitions(S.RAW_TABLE, rows, RAW_PARTITIONS)

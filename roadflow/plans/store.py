@@ -15,12 +15,15 @@ ever removed.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MARKER = "_roadflow_table"
 VERSION_PREFIX = "version-"
+SCHEMA_FILE = "_roadflow_schema.json"
 
 
 class SchemaChangeError(ValueError):
@@ -63,10 +66,16 @@ class TableStore:
 
     # Reads ----------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
+        """The table's current version, read with its recorded schema (so an
+        empty table reads back as an empty frame with its columns)."""
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} does not exist under {self.root}")
-        return self.spark.read.option("basePath", path).parquet(path)
+        reader = self.spark.read.option("basePath", path)
+        schema = self._read_schema(path)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(path)
 
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None
@@ -77,6 +86,27 @@ class TableStore:
         if not self._fs.exists(marker):
             self._fs.create(marker, True).close()
 
+    def _write_schema(self, path: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+        fields = [f for f in df.schema.fields if f.name not in partition_by]
+        fields += [df.schema[c] for c in partition_by]
+        out = self._fs.create(self._Path(f"{path}/{SCHEMA_FILE}"), True)
+        try:
+            out.write(bytearray(StructType(fields).json().encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_schema(self, path: str) -> StructType | None:
+        target = self._Path(f"{path}/{SCHEMA_FILE}")
+        if not self._fs.exists(target):
+            return None
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs.open(target)
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return StructType.fromJson(json.loads(text))
+
     def _next_version(self, name: str) -> str:
         versions = self._versions(name)
         last = int(versions[-1][len(VERSION_PREFIX):]) if versions else 0
@@ -102,6 +132,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        self._write_schema(target, df, partition_by)
         self._drop_older_versions(name, keep=target.rsplit("/", 1)[1])
         return target
 

@@ -1,4 +1,8 @@
-"""Loading, reloading and rebuilding through the stored layers, on small CSV files built here."""
+"""Loading, reloading and rebuilding through the stored layers, on small CSV files built here.
+
+Every file, site, reading and date below is made up for the test, including the
+deliberately invalid dates and missing columns.
+"""
 
 import csv
 import datetime as dt
@@ -8,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow import schema as S
-from roadflow.plans import checks, pipeline
+from roadflow.plans import checks, stages
 from roadflow.plans.store import SchemaChangeError, TableStore
 from roadflow.sources.csv_files import MissingColumnsError, read_daily_csv
 
@@ -51,13 +55,13 @@ def test_two_day_files_load_and_count(spark, scratch):
     a = day_file(feed, "VSDATA_20250501.csv", "01/05/2025", 25)
     b = day_file(feed, "VSDATA_20250502.csv", "2/5/2025", 32)
     store = TableStore(spark, os.path.join(scratch, "store"))
-    pipeline.ingest_csv_files(store, [(a, hours(0)), (b, hours(24))])
-    raw = pipeline.read_raw(store)
+    stages.ingest_csv_files(store, [(a, hours(0)), (b, hours(24))])
+    raw = stages.read_raw(store)
     per_day = {r["Date"]: (r["n"], r["regions"]) for r in raw.groupBy("Date").agg(
         F.count("*").alias("n"), F.count_distinct(S.REGION).alias("regions")).collect()}
     assert per_day == {dt.date(2025, 5, 1): (25, 2), dt.date(2025, 5, 2): (32, 2)}
-    pipeline.build_star(store)
-    fact = pipeline.read_fact(store)
+    stages.build_star(store)
+    fact = stages.read_fact(store)
     assert fact.filter(F.col("Date") == dt.date(2025, 5, 1)).count() == 2400
     assert fact.filter(F.col("Date") == dt.date(2025, 5, 2)).count() == 3072
 
@@ -69,11 +73,11 @@ def test_reload_replaces_only_that_day_and_is_repeatable(spark, scratch):
     b = day_file(feed, "VSDATA_20250502.csv", "02/05/2025", 5, base=1)
     b2 = day_file(feed, "VSDATA_20250502_r1.csv", "02/05/2025", 4, base=7)
     store = TableStore(spark, os.path.join(scratch, "store"))
-    pipeline.ingest_csv_files(store, [(a, hours(0)), (b, hours(24))])
-    pipeline.ingest_csv_files(store, [(b2, hours(48))])
+    stages.ingest_csv_files(store, [(a, hours(0)), (b, hours(24))])
+    stages.ingest_csv_files(store, [(b2, hours(48))])
 
     def snapshot():
-        raw = pipeline.read_raw(store)
+        raw = stages.read_raw(store)
         return sorted((r[S.SOURCE_FILE].rsplit("/", 1)[1], str(r["Date"]), r["readings"][0])
                       for r in raw.select(S.SOURCE_FILE, "Date", "readings").collect())
 
@@ -81,9 +85,9 @@ def test_reload_replaces_only_that_day_and_is_repeatable(spark, scratch):
     assert [x for x in first if x[1] == "2025-05-01"] == [("VSDATA_20250501.csv", "2025-05-01", 1)] * 5
     assert [x for x in first if x[1] == "2025-05-02"] == [("VSDATA_20250502_r1.csv", "2025-05-02", 7)] * 4
     # An older delivery loaded again does not win over the newer one.
-    pipeline.ingest_csv_files(store, [(b, hours(24))])
+    stages.ingest_csv_files(store, [(b, hours(24))])
     assert snapshot() == first
-    pipeline.ingest_csv_files(store, [(a, hours(0)), (b, hours(24)), (b2, hours(48))])
+    stages.ingest_csv_files(store, [(a, hours(0)), (b, hours(24)), (b2, hours(48))])
     assert snapshot() == first
 
 
@@ -93,11 +97,11 @@ def test_header_only_file_changes_nothing(spark, scratch):
     a = day_file(feed, "VSDATA_20250501.csv", "01/05/2025", 3)
     empty = write_csv(feed, "VSDATA_20250502.csv", [])
     store = TableStore(spark, os.path.join(scratch, "store"))
-    pipeline.ingest_csv_files(store, [(a, hours(0))])
-    before = pipeline.read_raw(store).count()
-    summary = pipeline.ingest_csv_files(store, [(empty, hours(24))])
+    stages.ingest_csv_files(store, [(a, hours(0))])
+    before = stages.read_raw(store).count()
+    summary = stages.ingest_csv_files(store, [(empty, hours(24))])
     assert summary["accepted_files"] == 0 and summary["replaced"] == []
-    assert pipeline.read_raw(store).count() == before
+    assert stages.read_raw(store).count() == before
 
 
 def test_file_with_two_dates_fills_two_partitions(spark, scratch):
@@ -106,7 +110,7 @@ def test_file_with_two_dates_fills_two_partitions(spark, scratch):
     rows = [line(1, "01/05/2025", 1, "R1"), line(1, "30/04/2025", 1, "R1"), line(2, "01/05/2025", 1, "R1")]
     path = write_csv(feed, "VSDATA_20250501.csv", rows)
     store = TableStore(spark, os.path.join(scratch, "store"))
-    pipeline.ingest_csv_files(store, [(path, hours(0))])
+    stages.ingest_csv_files(store, [(path, hours(0))])
     raw_path = store.current_path(S.RAW_TABLE)
     assert sorted(d for d in os.listdir(raw_path) if d.startswith("Date=")) == ["Date=2025-04-30", "Date=2025-05-01"]
 
@@ -121,9 +125,9 @@ def test_reordered_and_extra_columns_give_the_same_fact(spark, scratch):
     facts = []
     for path in (plain, other):
         store = TableStore(spark, os.path.join(scratch, os.path.basename(path) + "-store"))
-        pipeline.ingest_csv_files(store, [(path, hours(0))])
-        pipeline.build_star(store)
-        facts.append(sorted((tuple(r[:-1]) for r in pipeline.read_fact(store).collect()), key=str))
+        stages.ingest_csv_files(store, [(path, hours(0))])
+        stages.build_star(store)
+        facts.append(sorted((tuple(r[:-1]) for r in stages.read_fact(store).collect()), key=str))
     assert facts[0] == facts[1]
     assert len(facts[0]) == 96
     assert sum(v[4] is None for v in facts[0]) == 1
@@ -136,7 +140,7 @@ def test_missing_required_column_is_named(spark, scratch):
     path = write_csv(feed, "a.csv", [line(1, "01/05/2025", 1, "R1")], header=header)
     store = TableStore(spark, os.path.join(scratch, "store"))
     with pytest.raises(MissingColumnsError, match="V95"):
-        pipeline.ingest_csv_files(store, [(path, hours(0))])
+        stages.ingest_csv_files(store, [(path, hours(0))])
     assert not store.exists(S.RAW_TABLE)
 
 
@@ -147,10 +151,10 @@ def test_invalid_date_refuses_the_file(spark, scratch, bad_date):
     good = day_file(feed, "VSDATA_20250501.csv", "01/05/2025", 3)
     bad = write_csv(feed, "VSDATA_20250502.csv", [line(1, "02/05/2025", 1, "R1"), line(2, bad_date, 1, "R1")])
     store = TableStore(spark, os.path.join(scratch, "store"))
-    pipeline.ingest_csv_files(store, [(good, hours(0))])
-    summary = pipeline.ingest_csv_files(store, [(bad, hours(24))])
+    stages.ingest_csv_files(store, [(good, hours(0))])
+    summary = stages.ingest_csv_files(store, [(bad, hours(24))])
     assert summary["refused_files"] == 1
-    assert pipeline.read_raw(store).count() == 3
+    assert stages.read_raw(store).count() == 3
     refused = store.read(S.REFUSED_TABLE).collect()
     assert [(r[S.SOURCE_FILE].endswith("VSDATA_20250502.csv"), r["bad_rows"]) for r in refused] == [(True, 1)]
 
@@ -161,28 +165,28 @@ def test_marts_checks_refresh_and_reset(spark, scratch):
     a = day_file(feed, "VSDATA_20250430.csv", "30/04/2025", 6)
     b = day_file(feed, "VSDATA_20250501.csv", "01/05/2025", 6)
     store = TableStore(spark, os.path.join(scratch, "store"))
-    pipeline.ingest_csv_files(store, [(a, hours(0)), (b, hours(24))])
-    pipeline.build_star(store)
-    pipeline.build_marts(store)
+    stages.ingest_csv_files(store, [(a, hours(0)), (b, hours(24))])
+    stages.build_star(store)
+    stages.build_marts(store)
     assert all(r["passed"] for r in checks.check_tables(store).collect())
     assert all(r["passed"] for r in checks.check_row_counts(store).collect())
     assert all(r["present"] for r in checks.check_columns(store).collect())
-    april = pipeline.read_mart(store, S.MART_TABLES[0]).filter(F.col("Date") == dt.date(2025, 4, 30)).collect()
+    april = stages.read_mart(store, S.MART_TABLES[0]).filter(F.col("Date") == dt.date(2025, 4, 30)).collect()
 
     b2 = day_file(feed, "VSDATA_20250501_r1.csv", "01/05/2025", 6, base=9)
-    changed = pipeline.daily_refresh(store, read_daily_csv(spark, b2, hours(48)))
+    changed = stages.daily_refresh(store, read_daily_csv(spark, b2, hours(48)))
     assert changed == [dt.date(2025, 5, 1)]
-    region = pipeline.read_mart(store, S.MART_TABLES[0])
+    region = stages.read_mart(store, S.MART_TABLES[0])
     assert region.filter(F.col("Date") == dt.date(2025, 4, 30)).collect() == april
     may = region.filter(F.col("Date") == dt.date(2025, 5, 1)).agg(F.sum("Hourly_Volume")).first()[0]
     assert may == 6 * 96 * 9
-    monthly = {(r["NM_REGION"], r["Month"]): r["Monthly_Volume"] for r in pipeline.read_mart(store, S.MART_TABLES[2]).collect()}
+    monthly = {(r["NM_REGION"], r["Month"]): r["Monthly_Volume"] for r in stages.read_mart(store, S.MART_TABLES[2]).collect()}
     assert monthly[("R1", 5)] == 3 * 96 * 9 and monthly[("R1", 4)] == 3 * 96
 
-    assert pipeline.reset_layer(store, "marts") == [(name, True) for name in S.MART_TABLES]
+    assert stages.reset_layer(store, "marts") == [(name, True) for name in S.MART_TABLES]
     assert not any(store.exists(n) for n in S.MART_TABLES)
     assert store.exists(S.FACT_TABLE) and store.exists(S.RAW_TABLE)
-    assert pipeline.reset_layer(store, "marts") == [(name, False) for name in S.MART_TABLES]
+    assert stages.reset_layer(store, "marts") == [(name, False) for name in S.MART_TABLES]
 
 
 def test_dimension_schema_change_is_refused(spark, scratch):
