@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.session import tune
+
 COUNTS = "detector_counts"
 STREAM = "detector_stream"
 REGISTER = "detector_register"
@@ -22,7 +24,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def detector_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the delivered daily count files, with their file and arrival time."""
+    """Lines of the delivered daily count files, with their file and arrival time.
+
+    The lines carry 96 reading columns, so the session is tuned for wide rows
+    first (see :func:`roadflow.session.tune`).
+    """
+    tune(spark)
     return read_table(spark, folder, COUNTS)
 
 
