@@ -195,3 +195,18 @@ def test_dimension_schema_change_is_refused(spark, scratch):
     with pytest.raises(SchemaChangeError):
         store.write("dim_region", spark.createDataFrame([(1,)], "NM_REGION int"), keep_schema=True)
     assert store.read("dim_region").collect()[0][0] == "R1"
+
+
+def test_quoted_empty_region_stays_empty_and_blank_field_is_null(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    path = os.path.join(feed, "VSDATA_20250501.csv")
+    with open(path, "w", newline="") as f:
+        w = csv.writer(f, quoting=csv.QUOTE_NOTNULL)
+        w.writerow(HEADER)
+        w.writerow([1, "01/05/2025", 1, *([2] * 95), None, "", 0])
+        w.writerow([2, "01/05/2025", 1, *([2] * 96), None, 0])
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    stages.ingest_csv_files(store, [(path, hours(0))])
+    rows = {r[S.SITE]: (r[S.REGION], r["readings"][95]) for r in stages.read_raw(store).collect()}
+    assert rows == {1: ("", None), 2: (None, 2)}
