@@ -30,6 +30,11 @@ from roadflow.session import cut_lineage
 
 SLOT = ["site", "detector", "interval_start"]
 ALLOWED_DELAY_MINUTES = 135
+# State of on-time slots is kept this long after the newest slot seen.  A message
+# counts only when it arrives within ALLOWED_DELAY_MINUTES of its slot's start,
+# and no slot starts after its messages arrive, so no on-time message is older
+# than this when it is processed.
+ON_TIME_STATE_MINUTES = 180
 
 SLOT_READINGS = "live_slot_readings"
 ON_TIME_SLOTS = "live_on_time_slots"
@@ -135,8 +140,13 @@ def start_live_marts(
 ) -> StreamingQuery:
     """Keep the current on-time message per slot, and from it the per-region
     clock-hour sums and the congestion alerts of every day a batch touches."""
-    updates = messages.filter(on_time()).groupBy(*SLOT).agg(
-        F.max(F.struct("received_at", "message_id", "volume", "region")).alias("cur")
+    # Event-time watermark (watermarks need TIMESTAMP, hence the cast copy) so
+    # Spark drops the state of slots that can no longer receive on-time messages.
+    timed = messages.filter(on_time()).withColumn("_event", F.col("interval_start").cast("timestamp"))
+    updates = (
+        timed.withWatermark("_event", f"{ON_TIME_STATE_MINUTES} minutes")
+        .groupBy(*SLOT, "_event")
+        .agg(F.max(F.struct("received_at", "message_id", "volume", "region")).alias("cur"))
     )
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
