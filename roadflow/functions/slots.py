@@ -53,11 +53,6 @@ def readings_array(prefix: str = "") -> Column:
     return F.array(*[F.col(f"{prefix}{c}").cast("int") for c in S.READING_COLUMNS])
 
 
-def clamped(readings: Column | str) -> Column:
-    """The reading array with negatives set to 0 and NULLs kept."""
-    return F.transform(_col(readings), lambda x: F.when(x < 0, F.lit(0)).otherwise(x))
-
-
 def clamped_elements(readings: Column | str, n: int = S.SLOTS) -> list[Column]:
     """The first ``n`` elements of a reading array, each clamped (negatives to 0).
 
@@ -79,15 +74,6 @@ def total_of(values: list[Column]) -> Column:
     return F.when(all_null, F.lit(None).cast("bigint")).otherwise(total)
 
 
-def count_true(conditions: list[Column]) -> Column:
-    """Number of conditions that hold (NULL counts as false), as a long."""
-    total = None
-    for c in conditions:
-        term = F.when(c, F.lit(1).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
-        total = term if total is None else total + term
-    return total
-
-
 def array_total(values: Column | str) -> Column:
     """Sum of the non-NULL elements as a long, NULL when every element is NULL."""
     return F.aggregate(

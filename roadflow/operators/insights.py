@@ -124,15 +124,6 @@ def region_day_wide(region_slot_sums: DataFrame) -> DataFrame:
     )
 
 
-def region_day_wide_from_marts(region_volume: DataFrame) -> DataFrame:
-    """:func:`region_day_wide` from the long region mart (absent slots are NULL)."""
-    placed = region_volume.groupBy(S.REGION, "Date").agg(
-        F.map_from_entries(F.collect_list(F.struct(slot_of_label("Time_Label"), F.col("Hourly_Volume")))).alias("m")
-    )
-    slots = F.transform(F.sequence(F.lit(0), F.lit(S.SLOTS - 1)), lambda i: F.col("m")[i])
-    return placed.select(S.REGION, "Date", slots.cast("array<bigint>").alias("sums")).transform(region_day_wide)
-
-
 def peak_period_volumes(loaded: DataFrame, morning=(28, 35), evening=(64, 71)) -> DataFrame:
     """Morning and evening peak-period volumes per site and day, and which is larger."""
     r = F.col("readings")

@@ -9,8 +9,6 @@ integers, so the histogram is small) and take nearest ranks from a running sum.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,8 +80,3 @@ def approx_top_sites(loaded: DataFrame, min_share: float = 0.01) -> DataFrame:
     return per_site.select(S.SITE, share.alias("share_estimate")).filter(
         F.col("share_estimate") >= F.lit(min_share - 1e-12)
     )
-
-
-def nearest_rank(p: float, n: int) -> int:
-    """Rank (1-based) of the nearest-rank ``p``-th percentile among ``n`` values."""
-    return max(1, math.ceil(p * n - 1e-9))
