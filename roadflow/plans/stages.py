@@ -141,7 +141,12 @@ def build_marts(store: TableStore, dates: Sequence[dt.date] | None = None, bands
     month) is recomputed whole from the stored region mart.
     """
     fact = _date_filter(store.read(S.FACT_TABLE), dates)
-    detector = marts.detector_volume(fact)
+    # The detector mart's keys are nearly unique per fact row, so map-side
+    # combining saves little; range-partitioning on (Date, site, detector)
+    # instead satisfies the aggregation's clustering with the one shuffle,
+    # balances by sampling, and lets each task write only a few date folders.
+    n = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    detector = marts.detector_volume(fact.repartitionByRange(n, "Date", S.SITE, S.DETECTOR))
     names = dict(zip(("region", "detector", "monthly", "flags"), S.MART_TABLES))
     if dates is None:
         store.write(names["detector"], detector, ("Date",))
