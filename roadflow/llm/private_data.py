@@ -35,7 +35,7 @@ def bind(value: Column, body) -> Column:
 
 
 def located(text: Column, pattern: str, kind: str) -> Column:
-    """Every match of ``pattern`` with its place in code points, from the matches and the text between them."""
+    """Every valid match of ``pattern`` with its place in code points, from the matches and the text between them."""
     state = f"struct<at:int,spans:{_SPANS}>"
 
     def walk(parts: Column) -> Column:
@@ -43,7 +43,8 @@ def located(text: Column, pattern: str, kind: str) -> Column:
             match = F.get(parts["matches"], i)
             start = done["at"] + F.length(F.get(parts["gaps"], i))
             span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(match)).alias("end"), match.alias("value"))
-            return F.struct((start + F.length(match)).alias("at"), F.concat(done["spans"], F.array(span)).alias("spans")).cast(state)
+            spans = F.when(valid(match, kind), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
+            return F.struct((start + F.length(match)).alias("at"), spans.alias("spans")).cast(state)
 
         numbers = F.sequence(F.lit(0), F.size(parts["matches"]) - 1)
         start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")).cast(state)
@@ -51,13 +52,12 @@ def located(text: Column, pattern: str, kind: str) -> Column:
 
     none = F.array().cast(_SPANS)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return bind(matches, lambda m: F.when(F.size(m) == 0, none).otherwise(
+    return bind(matches, lambda m: F.when(~F.exists(m, lambda value: valid(value, kind)), none).otherwise(
         bind(F.struct(m.alias("matches"), F.split(text, pattern, -1).alias("gaps")), walk)))
 
 
-def valid(span: Column, kind: str) -> Column:
+def valid(value: Column, kind: str) -> Column:
     """Whether a match keeps the rules of its kind beyond the pattern."""
-    value = span["value"]
     digits = F.regexp_replace(value, "[^0-9]", "")
     if kind == "ip":
         return F.rlike(value, F.lit(rf"^{OCTET}(?:\.{OCTET}){{3}}$"))
@@ -72,8 +72,7 @@ def base_spans(text: Column) -> Column:
     """All base spans of a whole text: by kind in the order of PATTERNS, then by start.  Null texts have none."""
     def of(kind: str, pattern: str) -> Column:
         possible = F.contains(text, F.lit(GUARDS[kind])) if kind in GUARDS else F.rlike(text, F.lit("[0-9]"))
-        found = F.filter(located(text, pattern, kind), lambda s: valid(s, kind))
-        return F.when(possible, found).otherwise(F.array().cast(_SPANS))
+        return F.when(possible, located(text, pattern, kind)).otherwise(F.array().cast(_SPANS))
 
     return F.concat(*(of(kind, pattern) for kind, pattern in PATTERNS.items()))
 

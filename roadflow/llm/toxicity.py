@@ -91,8 +91,8 @@ def ftrl(
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = pa.Table.from_batches(list(batches))
-    if table.num_rows:
+    if rows := list(batches):
+        table = pa.Table.from_batches(rows)
         table = table.sort_by("order")  # the same model whatever order the rows arrive in
         column = table.column("features").combine_chunks()
         flat, ends = column.flatten().to_numpy(), column.offsets.to_numpy() - column.offsets[0].as_py()
