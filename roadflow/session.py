@@ -8,6 +8,7 @@ that limit for the session that runs these jobs.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,25 +54,52 @@ def build_session(
     return tune(spark)
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate data that the cluster names.
+
+    Only where the session names none (a local run or a test) a new temporary
+    folder of this machine is set and used.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadflow-checkpoints-"))
+        folder = spark.sparkContext.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+_made: set[str] = set()
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` as Parquet in the shared checkpoint folder and read it back.
+def new_scratch(spark: SparkSession) -> str:
+    """Create a folder in the shared checkpoint folder that goes when the application ends."""
+    folder = f"{checkpoint_dir(spark)}/roadflow-frames/{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    _made.add(folder)
+    return folder
+
+
+def drop_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a folder made by :func:`new_scratch` in this run; any other path is refused."""
+    if folder not in _made:
+        raise ValueError(f"not a scratch folder of this run: {folder}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _made.discard(folder)
+
+
+def cut_lineage(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Materialize ``df`` as Parquet in shared scratch storage and read it back.
 
     The result depends only on the written files, which survive the loss of an
     executor.  One columnar write is cheaper than an RDD checkpoint, which
-    computes the frame twice and stores serialized rows.  Without a configured
-    folder the frame is returned unchanged and is recomputed where reused.
+    computes the frame twice and stores serialized rows.  The files go when
+    the application ends, or earlier when the caller passes a ``folder`` of
+    :func:`new_scratch` and drops it.
     """
-    folder = checkpoint_dir(df.sparkSession)
-    if not folder:
-        return df
-    path = f"{folder.rstrip('/')}/roadflow-frames/{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{folder or new_scratch(spark)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
