@@ -1,15 +1,13 @@
 """Pipeline runs over a folder of delivered tables, each into a fresh store.
 
 Each function builds the layers it needs from ``detector_counts`` into a new
-store under the session's shared checkpoint folder (``spark.checkpoint.dir``,
-or the warehouse folder when none is set), runs its stage, and returns the
-stored result read back.
+store under the session's shared checkpoint folder, runs its stage, and
+returns the stored result read back.  The store goes with the application.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 from roadflow import schema as S
 from roadflow.plans import checks, stages
 from roadflow.plans.store import TableStore
-from roadflow.session import checkpoint_dir
+from roadflow.session import new_scratch
 from roadflow.sources import tables
 
 DEFAULT_REFRESH_CUTOFF = dt.datetime(2025, 2, 1)
@@ -26,8 +24,7 @@ DEFAULT_BACKFILL = (dt.date(2024, 12, 1), dt.date(2024, 12, 31))
 
 def new_store(spark: SparkSession) -> TableStore:
     """A new, empty store in the shared scratch space of the cluster."""
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return TableStore(spark, f"{base.rstrip('/')}/roadflow-stores/{uuid.uuid4().hex}")
+    return TableStore(spark, f"{new_scratch(spark)}/store")
 
 
 def _rebuilt(spark: SparkSession, folder: str) -> TableStore:

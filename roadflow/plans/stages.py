@@ -25,6 +25,7 @@ from roadflow.session import cut_lineage
 
 LOAD_LOG = "_load_log"
 FEED = "feed_folder"
+BYTES_PER_TASK = 32 << 20  # stored bytes of the fact; several times as much in memory
 RAW_PARTITIONS = ("Date", FEED)
 
 
@@ -57,10 +58,12 @@ def ingest(store: TableStore, counts: DataFrame) -> dict:
     candidates = plan.filter(F.col("accepted")).select("folder", "Date", S.SOURCE_FILE, S.ARRIVED_AT, "row_count")
     history = store.read_or_none(LOAD_LOG)
     pool = candidates if history is None else candidates.unionByName(history)
+    # A file name that arrived again counts with its latest arrival.
+    last = F.max(F.struct(S.ARRIVED_AT, "row_count")).alias("last")
+    pool = cut_lineage(pool.groupBy("folder", "Date", S.SOURCE_FILE).agg(last).select("folder", "Date", S.SOURCE_FILE, "last.*"))
     latest = Window.partitionBy("folder", "Date").orderBy(F.col(S.ARRIVED_AT).desc(), F.col(S.SOURCE_FILE).desc())
     winners = cut_lineage(
-        pool.dropDuplicates(["folder", "Date", S.SOURCE_FILE])
-        .withColumn("_rn", F.row_number().over(latest))
+        pool.withColumn("_rn", F.row_number().over(latest))
         .filter(F.col("_rn") == 1)
         .join(candidates.select(S.SOURCE_FILE, "Date").distinct(), [S.SOURCE_FILE, "Date"], "left_semi")
         .select(S.SOURCE_FILE, "Date", "folder")
@@ -71,14 +74,13 @@ def ingest(store: TableStore, counts: DataFrame) -> dict:
         rows = loading.select_loaded(loading.with_date(counts), winners.select(S.SOURCE_FILE, "Date"))
         rows = rows.withColumn(FEED, F.regexp_extract(S.SOURCE_FILE, r"^(.*)/", 1))
         store.overwrite_partitions(S.RAW_TABLE, rows, RAW_PARTITIONS)
-    new_log = candidates if history is None else candidates.join(
-        history.select(S.SOURCE_FILE, "Date"), [S.SOURCE_FILE, "Date"], "left_anti"
-    )
-    if not new_log.isEmpty():
-        store.append(LOAD_LOG, new_log)
+    store.write(LOAD_LOG, pool)
+    known = store.read_or_none(S.REFUSED_TABLE)
+    refused = cut_lineage(refused)
     n_refused = refused.count()
-    if n_refused:
-        store.append(S.REFUSED_TABLE, refused)
+    new = refused if known is None else refused.subtract(known.select(refused.columns))
+    if n_refused and not new.isEmpty():
+        store.append(S.REFUSED_TABLE, new)
     accepted = candidates.select(S.SOURCE_FILE).distinct().count()
     return {"accepted_files": accepted, "refused_files": n_refused, "replaced": replaced}
 
@@ -131,6 +133,12 @@ def build_star(store: TableStore, dates: Sequence[dt.date] | None = None) -> Non
 
 # Marts layer --------------------------------------------------------------------------
 
+def mart_partitions(store: TableStore, bytes_each: int = BYTES_PER_TASK) -> int:
+    """Partitions for the shuffle of the fact: more for a larger fact, at least the session's number."""
+    least = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, -(-store.bytes_of(S.FACT_TABLE) // bytes_each))
+
+
 def build_marts(store: TableStore, dates: Sequence[dt.date] | None = None, bands=S.CONGESTION_BANDS) -> None:
     """Write the four marts from the stored fact.
 
@@ -138,20 +146,20 @@ def build_marts(store: TableStore, dates: Sequence[dt.date] | None = None, bands
     congestion mart are derived from the stored detector mart and the monthly
     mart from the stored region mart.  With ``dates`` only those dates'
     partitions are rewritten and the monthly mart (one row per region and
-    month) is recomputed whole from the stored region mart.
+    month) is recomputed for their months from the stored region mart.
     """
     fact = _date_filter(store.read(S.FACT_TABLE), dates)
     # The detector mart's keys are nearly unique per fact row, so map-side
     # combining saves little; range-partitioning on (Date, site, detector)
     # instead satisfies the aggregation's clustering with the one shuffle,
     # balances by sampling, and lets each task write only a few date folders.
-    n = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    n = mart_partitions(store)
     detector = marts.detector_volume(fact.repartitionByRange(n, "Date", S.SITE, S.DETECTOR))
     names = dict(zip(("region", "detector", "monthly", "flags"), S.MART_TABLES))
     if dates is None:
         store.write(names["detector"], detector, ("Date",))
     elif dates:
-        store.overwrite_partitions(names["detector"], detector, ("Date",))
+        store.replace_partitions(names["detector"], detector, "Date", dates)
     stored_detector = _date_filter(store.read(names["detector"]), dates)
     derived = marts.marts_from_detector_volume(stored_detector, bands)
     for key in ("region", "flags"):
@@ -159,9 +167,16 @@ def build_marts(store: TableStore, dates: Sequence[dt.date] | None = None, bands
         if dates is None:
             store.write(names[key], frame, ("Date",))
         elif dates:
-            store.overwrite_partitions(names[key], frame, ("Date",))
+            store.replace_partitions(names[key], frame, "Date", dates)
     region = store.read(names["region"]).select(*S.REGION_VOLUME_COLUMNS)
-    store.write(names["monthly"], marts.region_monthly(region))
+    if dates is None:
+        store.write(names["monthly"], marts.region_monthly(region))
+    elif dates:
+        months = sorted({(d.year, d.month) for d in dates})
+        touched = F.struct(F.year("Date"), F.month("Date")).isin([F.struct(F.lit(y), F.lit(m)) for y, m in months])
+        other = ~F.struct("Year", "Month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in months])
+        kept = store.read(names["monthly"]).filter(other)
+        store.write(names["monthly"], kept.unionByName(marts.region_monthly(region.filter(touched))))
 
 
 def read_mart(store: TableStore, name: str) -> DataFrame:
@@ -234,6 +249,5 @@ def reset_layer(store: TableStore, layer: str) -> list[tuple[str, bool]]:
         raise ValueError(f"unknown layer {layer!r}; expected one of {sorted(S.LAYERS)}")
     dropped = [(name, store.drop(name)) for name in S.LAYERS[layer]]
     if layer == "raw":
-        store.drop(LOAD_LOG)
-        store.drop(S.REFUSED_TABLE)
+        store.drop(LOAD_LOG)  # else the files could not be loaded again; the record of refused files stays
     return dropped

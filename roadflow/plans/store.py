@@ -89,9 +89,12 @@ class TableStore:
     def _write_schema(self, path: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         fields = [f for f in df.schema.fields if f.name not in partition_by]
         fields += [df.schema[c] for c in partition_by]
+        self._save_schema(path, StructType(fields))
+
+    def _save_schema(self, path: str, schema: StructType) -> None:
         out = self._fs.create(self._Path(f"{path}/{SCHEMA_FILE}"), True)
         try:
-            out.write(bytearray(StructType(fields).json().encode("utf-8")))
+            out.write(bytearray(schema.json().encode("utf-8")))
         finally:
             out.close()
 
@@ -144,29 +147,54 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             return self.write(name, df, partition_by)
+        fields = self._with_new_columns(name, df, partition_by)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(path)
         )
+        if fields is not None:
+            self._save_schema(path, fields)
         return path
 
+    def _with_new_columns(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> StructType | None:
+        """The stored schema with columns that only ``df`` has, or None when it has no new ones.
+
+        A column of another type than the stored one is refused.
+        """
+        stored = self.read(name).schema
+        known = {f.name: f.dataType for f in stored.fields}
+        for f in df.schema.fields:
+            if f.name in known and f.dataType != known[f.name]:
+                raise SchemaChangeError(f"{name}: column {f.name} is {known[f.name].simpleString()}, not {f.dataType.simpleString()}")
+        new = [f for f in df.schema.fields if f.name not in known]
+        kept = [f for f in stored.fields if f.name not in partition_by]
+        return StructType([*kept, *new, *(stored[c] for c in partition_by)]) if new else None
+
+    def _partition_files(self, path: str, column: str, value) -> set[str] | None:
+        text = value.isoformat() if hasattr(value, "isoformat") else str(value)
+        folder = self._Path(f"{path}/{column}={text}")
+        return {s.getPath().getName() for s in self._fs.listStatus(folder)} if self._fs.exists(folder) else None
+
     def replace_partitions(self, name: str, df: DataFrame, column: str, values) -> None:
         """Make partitions ``column=v`` for every ``v`` in ``values`` hold exactly
         the rows of ``df`` (a value without rows in ``df`` ends up empty)."""
         values = list(values)
         if not values:
             return
-        self.overwrite_partitions(name, df, (column,))
-        present = {r[0] for r in df.select(column).distinct().collect()}
         path = self.current_path(name)
-        for value in values:
-            if value not in present and path is not None:
+        before = {v: self._partition_files(path, column, v) for v in values} if path else {}
+        self.overwrite_partitions(name, df, (column,))
+        for value, files in before.items():
+            # A partition that got rows has new files; one that kept its files got none.
+            if files is not None and self._partition_files(path, column, value) == files:
                 text = value.isoformat() if hasattr(value, "isoformat") else str(value)
-                folder = self._Path(f"{path}/{column}={text}")
-                if self._fs.exists(folder):
-                    self._fs.delete(folder, True)
+                self._fs.delete(self._Path(f"{path}/{column}={text}"), True)
+
+    def bytes_of(self, name: str) -> int:
+        """Stored size of a table's current version."""
+        return self._fs.getContentSummary(self._Path(self.current_path(name))).getLength()
 
     def append(self, name: str, df: DataFrame) -> str:
         """Append rows to a small log table (created on first use)."""

@@ -1,12 +1,11 @@
 """Structured Streaming jobs over live per-slot readings.
 
 A slot is (site, detector, interval_start).  Its current message is the one
-received last, ties to the larger message_id.  Spark keeps that per-slot state
-in its state store (``max`` of a (received_at, message_id, ...) struct), so a
-stopped query restarts from its checkpoint without losing or double-counting
-rows.  Each micro-batch's changed slots are merged into tables partitioned by
-the slot's day: only the days a batch touches are rewritten (dynamic partition
-overwrite), and a replayed batch writes the same rows again.
+received last, ties to the larger message_id.  Each micro-batch is reduced to
+one row per slot and merged with the stored rows of the days it touches, in
+tables partitioned by the slot's day.  The stored rows are the only state, so
+it grows no faster than the tables, messages may come in any order, and a
+replayed batch writes the same rows again.
 
 A message is on time when it arrives at most 2 h 15 min after its slot starts
 (the slot's 15 minutes plus 2 hours); later ones are quarantined and left out of
@@ -15,7 +14,7 @@ the live aggregates.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,17 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow import schema as S
 from roadflow.functions.regions import region_key
 from roadflow.functions.slots import clamp, congestion_flag, congestion_level
-from roadflow.operators.joins import broadcast_if_small
 from roadflow.plans.store import TableStore
-from roadflow.session import cut_lineage
+from roadflow.session import cut_lineage, drop_scratch, new_scratch
 
 SLOT = ["site", "detector", "interval_start"]
 ALLOWED_DELAY_MINUTES = 135
-# State of on-time slots is kept this long after the newest slot seen.  A message
-# counts only when it arrives within ALLOWED_DELAY_MINUTES of its slot's start,
-# and no slot starts after its messages arrive, so no on-time message is older
-# than this when it is processed.
-ON_TIME_STATE_MINUTES = 180
 
 SLOT_READINGS = "live_slot_readings"
 ON_TIME_SLOTS = "live_on_time_slots"
@@ -65,67 +58,67 @@ def on_time(minutes: int = ALLOWED_DELAY_MINUTES) -> Column:
     return F.col("received_at") <= F.col("interval_start") + F.expr(f"INTERVAL {minutes} MINUTES")
 
 
+def hour_start(time: str) -> Column:
+    """Start of the clock hour, on the wall clock: no time zone's missing hour shifts it."""
+    return F.col(time) - F.make_dt_interval(mins=F.minute(time), secs=F.second(time))
+
+
 def _day() -> Column:
     return F.to_date("interval_start").alias("day")
 
 
-def merge_into_days(store: TableStore, name: str, updates: DataFrame, keys: Sequence[str]) -> list:
-    """Merge ``updates`` (full rows keyed by ``keys``, with a ``day`` column) into
-    the day-partitioned table ``name``; returns the days touched."""
-    days = [r[0] for r in updates.select("day").distinct().collect()]
-    if not days:
+def merge_into_days(store: TableStore, name: str, updates: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> list:
+    """Merge ``updates`` (with a ``day`` column) into the day-partitioned table ``name``; returns the days touched.
+
+    ``fold`` reduces stored and new rows together to one row per key.
+    """
+    scratch = new_scratch(store.spark)
+    try:
+        new = cut_lineage(fold(updates), scratch)
+        days = [r[0] for r in new.select("day").distinct().collect()]
+        if days:
+            existing = store.read_or_none(name)
+            if existing is not None:
+                new = fold(existing.filter(F.col("day").isin(days)).unionByName(new))
+            # Stored before writing: the write replaces partitions that this frame reads.
+            store.replace_partitions(name, cut_lineage(new, scratch), "day", days)
         return days
-    existing = store.read_or_none(name)
-    merged = updates
-    if existing is not None:
-        kept = (
-            existing.filter(F.col("day").isin(days))
-            .join(broadcast_if_small(updates.select(*keys)), list(keys), "left_anti")
-        )
-        merged = kept.unionByName(updates)
-    # Materialize before writing: the write replaces partitions this frame reads.
-    store.replace_partitions(name, cut_lineage(merged), "day", days)
-    return days
+    finally:
+        drop_scratch(store.spark, scratch)
 
 
-def _start(df: DataFrame, batch_fn, checkpoint: str, trigger: dict | None, mode: str = "update") -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, batch_fn, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = df.writeStream.outputMode("append").foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 # Latest reading per slot ---------------------------------------------------------------
 
-def slot_updates(messages: DataFrame) -> DataFrame:
-    """Per slot: the current message and the number of distinct message ids."""
-    return messages.groupBy(*SLOT).agg(
-        F.max(F.struct("received_at", "message_id", "volume")).alias("cur"),
-        F.size(F.collect_set("message_id")).cast("bigint").alias("messages"),
-    )
+def _latest(rows: DataFrame, columns: Sequence[str], *more: Column) -> DataFrame:
+    """Per slot, ``columns`` of the message received last."""
+    current = F.max(F.struct("received_at", "message_id", *columns)).alias("cur")
+    return rows.groupBy(*SLOT, "day").agg(current, *more).select(*SLOT, "day", "cur.*", *(["ids"] if more else []))
 
 
 def start_slot_readings(
     messages: DataFrame, store: TableStore, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep ``live_slot_readings``: the current reading of every slot seen."""
+    """Keep ``live_slot_readings``: the current reading of every slot seen, with the ids of its messages."""
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(
-            *SLOT,
-            F.col("cur.message_id").alias("message_id"),
-            F.col("cur.received_at").alias("received_at"),
-            F.col("cur.volume").alias("raw_volume"),
-            clamp("cur.volume").alias("volume"),
-            "messages",
-            _day(),
+            *SLOT, "message_id", "received_at", F.col("volume").alias("raw_volume"), F.array("message_id").alias("ids"), _day()
         )
-        merge_into_days(store, SLOT_READINGS, rows, SLOT)
+        ids = F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids")
+        merge_into_days(store, SLOT_READINGS, rows, lambda r: _latest(r, ["raw_volume"], ids))
 
-    return _start(slot_updates(messages), merge, checkpoint, trigger)
+    return _start(messages, merge, checkpoint, trigger)
 
 
 def read_slot_readings(store: TableStore) -> DataFrame:
     return store.read(SLOT_READINGS).select(
-        *SLOT, "message_id", "received_at", "raw_volume", "volume", "messages"
+        *SLOT, "message_id", "received_at", "raw_volume", clamp("raw_volume").alias("volume"),
+        F.size("ids").cast("bigint").alias("messages"),
     )
 
 
@@ -140,31 +133,16 @@ def start_live_marts(
 ) -> StreamingQuery:
     """Keep the current on-time message per slot, and from it the per-region
     clock-hour sums and the congestion alerts of every day a batch touches."""
-    # Event-time watermark (watermarks need TIMESTAMP, hence the cast copy) so
-    # Spark drops the state of slots that can no longer receive on-time messages.
-    timed = messages.filter(on_time()).withColumn("_event", F.col("interval_start").cast("timestamp"))
-    updates = (
-        timed.withWatermark("_event", f"{ON_TIME_STATE_MINUTES} minutes")
-        .groupBy(*SLOT, "_event")
-        .agg(F.max(F.struct("received_at", "message_id", "volume", "region")).alias("cur"))
-    )
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(
-            *SLOT,
-            F.col("cur.message_id").alias("message_id"),
-            F.col("cur.received_at").alias("received_at"),
-            F.col("cur.region").alias("region"),
-            clamp("cur.volume").alias("volume"),
-            _day(),
-        )
-        days = merge_into_days(store, ON_TIME_SLOTS, rows, SLOT)
+        rows = batch.select(*SLOT, "message_id", "received_at", clamp("volume").alias("volume"), "region", _day())
+        days = merge_into_days(store, ON_TIME_SLOTS, rows, lambda r: _latest(r, ["volume", "region"]))
         if not days:
             return
         slots = store.read(ON_TIME_SLOTS).filter(F.col("day").isin(days))
         hourly = slots.groupBy(
             region_key("region").alias("region_key"),
-            F.date_trunc("hour", "interval_start").cast("timestamp_ntz").alias("window_start"),
+            hour_start("interval_start").alias("window_start"),
             "day",
         ).agg(F.sum("volume").cast("bigint").alias("volume"), F.count(F.lit(1)).cast("bigint").alias("slots"))
         store.replace_partitions(REGION_HOURLY, hourly, "day", days)
@@ -173,7 +151,7 @@ def start_live_marts(
         )
         store.replace_partitions(ALERTS, alerts, "day", days)
 
-    return _start(updates, merge, checkpoint, trigger)
+    return _start(messages.filter(on_time()), merge, checkpoint, trigger)
 
 
 def read_region_hourly(store: TableStore) -> DataFrame:
@@ -222,18 +200,16 @@ def start_last_seen(
     messages: DataFrame, store: TableStore, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep each detector's latest slot and latest arrival (one row per detector)."""
-    updates = messages.groupBy("site", "detector").agg(
-        F.max("interval_start").alias("last_interval"), F.max("received_at").alias("last_received")
-    )
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.select("site", "detector", F.col("interval_start").alias("last_interval"), F.col("received_at").alias("last_received"))
         existing = store.read_or_none(LAST_SEEN)
-        merged = batch
         if existing is not None:
-            merged = existing.join(batch.select("site", "detector"), ["site", "detector"], "left_anti").unionByName(batch)
-        store.write(LAST_SEEN, cut_lineage(merged))
+            rows = existing.unionByName(rows)
+        latest = rows.groupBy("site", "detector").agg(*(F.max(c).alias(c) for c in ("last_interval", "last_received")))
+        store.write(LAST_SEEN, latest)  # a new version; the old one goes when it is complete
 
-    return _start(updates, merge, checkpoint, trigger)
+    return _start(messages, merge, checkpoint, trigger)
 
 
 def silent_detectors(last_seen: DataFrame, silence_minutes: int = 60) -> DataFrame:

@@ -210,3 +210,11 @@ def test_quoted_empty_region_stays_empty_and_blank_field_is_null(spark, scratch)
     stages.ingest_csv_files(store, [(path, hours(0))])
     rows = {r[S.SITE]: (r[S.REGION], r["readings"][95]) for r in stages.read_raw(store).collect()}
     assert rows == {1: ("", None), 2: (None, 2)}
+
+
+def test_marts_follow_dates_that_left_and_columns_that_came(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = spark.createDataFrame([(1, "2025-01-01", "a"), (2, "2025-01-02", "b")], "n int, day string, v string")
+    store.write("t", rows, ("day",))
+    store.replace_partitions("t", rows.filter("n = 1").withColumn("extra", F.lit(5)), "day", ["2025-01-01", "2025-01-02"])
+    assert [(r["n"], r["v"], r["extra"], str(r["day"])) for r in store.read("t").collect()] == [(1, "a", 5, "2025-01-01")]

@@ -37,7 +37,7 @@ DELIVERIES = [
     ],
     [
         (7, 10, 1, "r1", at(0), 80, at(3000)),    # late correction: live marts ignore it
-        (8, 12, 3, "R2", at(-120), 77, at(-100)),
+        (8, 12, 3, "R2", at(-1200), 77, at(-1190)),  # on time, but read long after newer slots
     ],
 ]
 
