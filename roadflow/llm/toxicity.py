@@ -49,7 +49,7 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield text[gap:][same], (pair[same] >> np.uint64(32)).astype(np.uint32)
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
 def feature_sets(texts: pa.Array) -> pa.Array:
     """The distinct feature hashes of each text."""
     values, sizes = [], []
@@ -57,11 +57,11 @@ def feature_sets(texts: pa.Array) -> pa.Array:
         parts = list(_features(words))
         text = np.concatenate([t for t, _ in parts]).astype(np.int64)
         keys = np.unique((text << 32) | np.concatenate([f for _, f in parts]).astype(np.int64))
-        values.append(keys & 0xFFFFFFFF)
+        values.append(keys.astype(np.uint32).view(np.int32))
         sizes.append(np.bincount(keys >> 32, minlength=len(words.offsets) - 1))
     ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]) if sizes else np.zeros(1)
-    flat = np.concatenate(values) if values else np.zeros(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int64()))
+    flat = np.concatenate(values) if values else np.zeros(0, np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
 def ftrl(
@@ -91,25 +91,33 @@ def ftrl(
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if rows := list(batches):
-        table = pa.Table.from_batches(rows)
-        table = table.sort_by("order")  # the same model whatever order the rows arrive in
-        column = table.column("features").combine_chunks()
-        flat, ends = column.flatten().to_numpy(), column.offsets.to_numpy() - column.offsets[0].as_py()
-        labels = table.column("label").to_numpy().astype(float)
-        kept, place, seen = np.unique(flat, return_inverse=True, return_counts=True)
-        common = seen >= MIN_TEXTS
-        rank = np.cumsum(common) - 1
-        examples = []
-        for a, b in zip(ends[:-1], ends[1:]):
-            at = place[a:b]
-            examples.append(rank[at[common[at]]])
-        weights, bias = ftrl(examples, labels, int(common.sum()))
-        used = np.flatnonzero(weights)
-        yield pa.RecordBatch.from_pydict({
-            "feature": pa.array(np.append(kept[common][used], -1), pa.int64()),
-            "weight": pa.array(np.append(weights[used], bias), pa.float64()),
-        })
+    examples, labels, order = [], [], []
+    for batch in batches:
+        column = batch.column("features")
+        ends = column.offsets.to_numpy()
+        flat = column.values.to_numpy().view(np.uint32)
+        examples += [flat[a:b].copy() for a, b in zip(ends[:-1], ends[1:])]
+        labels.append(batch.column("label").to_numpy())
+        order.append(batch.column("order").to_numpy())
+    if not examples:
+        return
+    every = np.concatenate(examples)
+    every.sort()
+    # In sorted features, one that recurs MIN_TEXTS - 1 places later is in enough texts.
+    later = every[MIN_TEXTS - 1 :]
+    common = np.unique(later[later == every[: len(later)]])
+    del every, later
+    for i, features in enumerate(examples):
+        place = np.searchsorted(common, features)
+        place[place == len(common)] = 0
+        examples[i] = place[common[place] == features].astype(np.int32) if len(common) else place[:0]
+    by_order = np.argsort(np.concatenate(order), kind="stable")  # the same model whatever order the rows arrive in
+    weights, bias = ftrl([examples[i] for i in by_order], np.concatenate(labels)[by_order], len(common))
+    used = np.flatnonzero(weights)
+    yield pa.RecordBatch.from_pydict({
+        "feature": pa.array(np.append(common[used].astype(np.int64), -1), pa.int64()),
+        "weight": pa.array(np.append(weights[used], bias), pa.float64()),
+    })
 
 
 def fit(labelled: DataFrame, id_column: str, text: str, label: str, max_examples: int = MAX_EXAMPLES) -> Model:
