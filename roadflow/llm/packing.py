@@ -8,12 +8,12 @@ the slot planned for its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from bisect import bisect_left, insort
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +25,8 @@ CAPACITY = 1024
 END_ID = 2
 ROWS_PER_RANKING = 500_000
 _CACHED_WORDS = 400_000
-_UNEVEN_SPACE = re.compile(r"\s | \s")
+# How byte-level BPE tokenizers cut a text before merging.
+_WORD = regex.compile(r"'(?:[smtd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _PIECES = T.ArrayType(T.StructType([
     T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
     T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType()),
@@ -35,9 +36,8 @@ _PIECES = T.ArrayType(T.StructType([
 class Encoder:
     """Byte-level BPE ids, with the ids of frequent words kept.
 
-    Such tokenizers never merge across a single space before a word, so a text
-    can be encoded word by word; a text with other white space next to a space
-    is encoded as a whole.  Strings of control tokens are ordinary text.
+    Such tokenizers cut a text into words first and never merge across them, so
+    each different word is encoded once.  Strings of control tokens are ordinary text.
     """
 
     def __init__(self, path: str):
@@ -54,16 +54,13 @@ class Encoder:
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if _UNEVEN_SPACE.search(text):
-            return self._encode([text])[0]
-        first, *words = text.split(" ")
+        words = _WORD.findall(text)
         known = self._known
-        if new := [w for w in dict.fromkeys(words) if w not in known]:
-            if len(known) > _CACHED_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            known.update(zip(new, self._encode([" " + w for w in new])))
-        return b"".join([*self._encode([first]), *map(known.__getitem__, words)])
+        if len(known) > _CACHED_WORDS:
+            known.clear()
+        if new := list(set(words).difference(known)):
+            known.update(zip(new, self._encode(new)))
+        return b"".join(map(known.__getitem__, words))
 
 
 def pieces(text: str | Column, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> Column:
