@@ -8,14 +8,15 @@ join wherever the join key is available, so the lookup meets few rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow import schema as S
+from roadflow.functions.dates import is_weekday
 from roadflow.functions.regions import region_key
 from roadflow.functions.slots import array_total, congestion_flag, time_label
 from roadflow.operators.joins import broadcast_if_small
-from roadflow.operators.wide import group_totals, slot_sums
+from roadflow.operators.wide import explode_slots, group_totals, slot_sums
 
 
 def _codes(region_codes: DataFrame) -> DataFrame:
@@ -107,3 +108,36 @@ def week_over_week(loaded: DataFrame) -> DataFrame:
         F.weekofyear("week_start").cast("int").alias("iso_week"),
         "weekly_volume", "prev_volume", ratio.alias("change_ratio"),
     )
+
+
+def region_peak_shift(loaded: DataFrame, region_codes: DataFrame) -> DataFrame:
+    """Busiest clock hour of each canonical region on weekdays and weekends, and its move since last month.
+
+    Regions without a canonical code form one group.  Hours don't wrap at midnight.
+    """
+    keys = [region_key(S.REGION).alias("region_key"), F.year("Date").alias("Year"), F.month("Date").alias("Month"),
+            is_weekday("Date").alias("weekday")]
+    slots = explode_slots(slot_sums(loaded, keys), "sums", "v", label=False)
+    joined = slots.join(_codes(region_codes), F.col("region_key") == F.col("matched_code"), "left")
+    hours = joined.groupBy(
+        F.col("matched_code").alias("region_code"), "Year", "Month", "weekday", F.floor(F.col("slot") / 4).alias("hour")
+    ).agg(F.sum("v").alias("v"))
+
+    def peak(kind) -> Column:
+        # Greatest sum first, then the earlier hour.
+        best = F.max(F.when(kind & F.col("v").isNotNull(), F.struct("v", (-F.col("hour")).alias("h"))))
+        return (-best["h"]).cast("int")
+
+    peaks = hours.groupBy("region_code", "Year", "Month").agg(
+        peak(F.col("weekday")).alias("weekday_peak"), peak(~F.col("weekday")).alias("weekend_peak"))
+    order = Window.partitionBy("region_code").orderBy("Year", "Month")
+    month = F.col("Year") * 12 + F.col("Month")
+    follows = F.lag(month).over(order) == month - 1
+
+    def change(name: str) -> Column:
+        return F.when(follows, F.col(name) - F.lag(name).over(order))
+
+    return peaks.select(
+        "*", (F.col("weekend_peak") - F.col("weekday_peak")).alias("weekend_shift"),
+        change("weekday_peak").alias("weekday_change"), change("weekend_peak").alias("weekend_change"),
+    )

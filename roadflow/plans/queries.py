@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roadflow import schema as S
 from roadflow.operators import (
     audit,
+    capacity,
+    coverage,
     detectors,
     insights,
     loading,
@@ -195,6 +197,10 @@ def week_over_week(spark: SparkSession, folder: str) -> DataFrame:
     return regions.week_over_week(loaded(spark, folder))
 
 
+def region_peak_shift(spark: SparkSession, folder: str) -> DataFrame:
+    return regions.region_peak_shift(loaded(spark, folder), tables.region_codes(spark, folder))
+
+
 # Detectors ---------------------------------------------------------------------------
 
 def daily_detector_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,6 +235,18 @@ def detector_volume_by_lane(spark: SparkSession, folder: str) -> DataFrame:
     return register.detector_volume_by_lane(loaded(spark, folder), tables.detector_register(spark, folder))
 
 
+def average_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.average_daily_traffic(loaded(spark, folder))
+
+
+def detector_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.detector_uptime(loaded(spark, folder))
+
+
+def detector_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    return capacity.detector_utilisation(loaded(spark, folder), tables.detector_capacity(spark, folder))
+
+
 # Sketches -----------------------------------------------------------------------------
 
 def approx_distinct_detectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from roadflow import schema as S
 from roadflow.plans import checks, stages
 from roadflow.plans.store import TableStore
 from roadflow.session import new_scratch
-from roadflow.sources import tables
+from roadflow.sources import changing_files, tables
 
 DEFAULT_REFRESH_CUTOFF = dt.datetime(2025, 2, 1)
 DEFAULT_BACKFILL = (dt.date(2024, 12, 1), dt.date(2024, 12, 31))
@@ -58,6 +58,31 @@ def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return stages.read_mart(_rebuilt(spark, folder), S.MART_TABLES[2])
 
 
+# Volume and detectors per lane type, direction, month and kind of day.
+LANE_REPORT = """
+SELECT d.Lane_Type, d.Movement_Direction, t.Year, t.Month, t.WeekdayFlag,
+       sum(f.Volume) AS total_volume,
+       count(DISTINCT struct(f.NB_SCATS_SITE, f.NB_DETECTOR)) AS detectors
+FROM traffic_silver_fact f
+JOIN dim_detector d ON d.NB_SCATS_SITE = f.NB_SCATS_SITE AND d.NB_DETECTOR = f.NB_DETECTOR
+JOIN dim_time t ON t.Date = f.Date AND t.Hour = f.Hour
+GROUP BY ALL
+"""
+
+
+def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole chain with lane metadata, all tables readable by name in SQL; a report by lane over those names."""
+    store = new_store(spark)
+    stages.full_rebuild(store, tables.detector_counts(spark, folder), tables.detector_register(spark, folder))
+    store.publish([name for layer in S.LAYERS.values() for name in layer])
+    return spark.sql(LANE_REPORT)
+
+
+def load_changing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load CSV files of changing layouts into one table; its columns with their types and fill."""
+    return changing_files.load(new_store(spark), tables.delivered_files(spark, folder))
+
+
 def daily_refresh(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_REFRESH_CUTOFF) -> DataFrame:
     """Build from files that arrived before ``cutoff``, then refresh with the rest;
     the stored region mart."""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow import schema as S
-from roadflow.operators import loading, marts, star
+from roadflow.operators import loading, marts, register as lanes, star
 from roadflow.plans.store import TableStore
 from roadflow.session import cut_lineage
 
@@ -113,13 +113,14 @@ def _date_filter(df: DataFrame, dates: Sequence[dt.date] | None) -> DataFrame:
     return df.filter(F.col("Date").isin(list(dates)))
 
 
-def build_star(store: TableStore, dates: Sequence[dt.date] | None = None) -> None:
+def build_star(store: TableStore, dates: Sequence[dt.date] | None = None, register: DataFrame | None = None) -> None:
     """Write the fact and the four dimensions from the raw store.
 
     Without ``dates`` every star table is replaced whole.  With ``dates`` only
     the fact partitions of those dates are rewritten (dates no longer loaded
     are emptied), and the dimensions, which are small, are rebuilt whole.
-    A dimension write that would change the stored schema is refused.
+    A dimension write that would change the stored schema is refused.  With a
+    ``register`` the detector dimension carries the current lane metadata.
     """
     raw = read_raw(store)
     fact = star.fact(_date_filter(raw, dates))
@@ -127,7 +128,10 @@ def build_star(store: TableStore, dates: Sequence[dt.date] | None = None) -> Non
         store.write(S.FACT_TABLE, fact, ("Date",))
     elif dates:
         store.replace_partitions(S.FACT_TABLE, fact, "Date", dates)
-    for name, dim in star.dimensions(raw).items():
+    dims = star.dimensions(raw)
+    if register is not None:
+        dims["dim_detector"] = lanes.enrich_dim_detector(dims["dim_detector"], register)
+    for name, dim in dims.items():
         store.write(name, dim, keep_schema=True)
 
 
@@ -195,25 +199,25 @@ def read_fact(store: TableStore) -> DataFrame:
 
 # Runs ---------------------------------------------------------------------------------
 
-def full_rebuild(store: TableStore, counts: DataFrame) -> dict:
+def full_rebuild(store: TableStore, counts: DataFrame, register: DataFrame | None = None) -> dict:
     """Raw store, star schema and marts from delivered lines, storage empty or not."""
     summary = ingest(store, counts)
-    build_star(store)
+    build_star(store, register=register)
     build_marts(store)
     return summary
 
 
-def daily_refresh(store: TableStore, new_counts: DataFrame) -> list[dt.date]:
+def daily_refresh(store: TableStore, new_counts: DataFrame, register: DataFrame | None = None) -> list[dt.date]:
     """Load newly arrived lines, then update the fact and marts for replaced dates only."""
     summary = ingest(store, new_counts)
     dates = sorted({day for _, day in summary["replaced"]})
     if dates:
-        build_star(store, dates)
+        build_star(store, dates, register)
         build_marts(store, dates)
     return dates
 
 
-def backfill(store: TableStore, first: dt.date, last: dt.date) -> list[dt.date]:
+def backfill(store: TableStore, first: dt.date, last: dt.date, register: DataFrame | None = None) -> list[dt.date]:
     """Rebuild the fact and marts for loaded dates from ``first`` to ``last`` inclusive."""
     raw_dates = read_raw(store).select("Date").filter(F.col("Date").between(first, last)).distinct()
     fact = store.read_or_none(S.FACT_TABLE)
@@ -222,7 +226,7 @@ def backfill(store: TableStore, first: dt.date, last: dt.date) -> list[dt.date]:
     ]
     dates = sorted({r[0] for r in raw_dates.collect()} | set(stored))
     if dates:
-        build_star(store, dates)
+        build_star(store, dates, register)
         build_marts(store, dates)
     return dates
 

@@ -38,6 +38,7 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
+        self._published: set[str] = set()
 
     # Paths ----------------------------------------------------------------------
     def table_dir(self, name: str) -> str:
@@ -80,6 +81,16 @@ class TableStore:
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None
 
+    def publish(self, names: Sequence[str]) -> None:
+        """Make tables readable by name in the session's SQL; the names follow this store's later writes."""
+        self._published.update(names)
+        for name in names:
+            self._show(name)
+
+    def _show(self, name: str) -> None:
+        if name in self._published:
+            self.read(name).createOrReplaceTempView(name)
+
     # Writes ---------------------------------------------------------------------
     def _mark(self, name: str) -> None:
         marker = self._Path(f"{self.table_dir(name)}/{MARKER}")
@@ -137,6 +148,7 @@ class TableStore:
         writer.parquet(target)
         self._write_schema(target, df, partition_by)
         self._drop_older_versions(name, keep=target.rsplit("/", 1)[1])
+        self._show(name)
         return target
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> str:
@@ -156,6 +168,7 @@ class TableStore:
         )
         if fields is not None:
             self._save_schema(path, fields)
+        self._show(name)
         return path
 
     def _with_new_columns(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> StructType | None:
@@ -191,6 +204,7 @@ class TableStore:
             if files is not None and self._partition_files(path, column, value) == files:
                 text = value.isoformat() if hasattr(value, "isoformat") else str(value)
                 self._fs.delete(self._Path(f"{path}/{column}={text}"), True)
+        self._show(name)
 
     def bytes_of(self, name: str) -> int:
         """Stored size of a table's current version."""
@@ -202,6 +216,7 @@ class TableStore:
         if path is None:
             return self.write(name, df)
         df.write.mode("append").parquet(path)
+        self._show(name)
         return path
 
     def check_schema(self, name: str, df: DataFrame) -> None:
@@ -225,4 +240,7 @@ class TableStore:
         folder = self.table_dir(name)
         if self._exists(f"{folder}/{MARKER}"):
             self._fs.delete(self._Path(folder), True)
+        if name in self._published:
+            self.spark.catalog.dropTempView(name)
+            self._published.discard(name)
         return existed

@@ -12,6 +12,8 @@ COUNTS = "detector_counts"
 STREAM = "detector_stream"
 REGISTER = "detector_register"
 REGION_CODES = "region_codes"
+CAPACITY = "detector_capacity"
+FILES = "delivered_files"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -46,3 +48,13 @@ def detector_register(spark: SparkSession, folder: str) -> DataFrame:
 def region_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical region codes with names and districts."""
     return read_table(spark, folder, REGION_CODES)
+
+
+def detector_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated lane capacities, each valid from its day until the next."""
+    return read_table(spark, folder, CAPACITY)
+
+
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered CSV files, the whole text of each in one row."""
+    return read_table(spark, folder, FILES)
