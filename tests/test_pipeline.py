@@ -218,3 +218,45 @@ def test_marts_follow_dates_that_left_and_columns_that_came(spark, scratch):
     store.write("t", rows, ("day",))
     store.replace_partitions("t", rows.filter("n = 1").withColumn("extra", F.lit(5)), "day", ["2025-01-01", "2025-01-02"])
     assert [(r["n"], r["v"], r["extra"], str(r["day"])) for r in store.read("t").collect()] == [(1, "a", 5, "2025-01-01")]
+
+
+def test_worked_example_through_all_layers(spark, scratch):
+    """Six rows whose results were worked out by hand: thresholds, codes, NULLs, a repeated line and odd keys."""
+    twice = line(200, "03/05/2025", 1, "R2", base=0, V01=30, V67=-9)
+    rows = [
+        line(100, "01/05/2025", 1, "R1", base=0, V00=-1, V01=50, V02=51, V03=75, V04=76, V05=100, V06=101, V07=None, V95=7),
+        line(100, "1/5/2025", 2, "R1", base=0, V01=10, V07=5, V69=120),
+        twice, twice,
+        line(100, "31/12/2024", 1, "R2", base=0, V00=9),
+        line(300, "04/05/2025", 1, None, base=None),
+    ]
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    stages.ingest_csv_files(store, [(write_csv(scratch, "VSDATA.csv", rows), T0)])
+    stages.build_star(store)
+    stages.build_marts(store)
+    store.publish([name for layer in S.LAYERS.values() for name in layer])
+
+    def sql(text):
+        return [tuple(r) for r in spark.sql(text).collect()]
+
+    assert sql("""SELECT count(*), count(DISTINCT Fact_ID), count_if(Volume IS NULL), sum(Volume),
+                  count(DISTINCT NM_REGION) FROM traffic_silver_fact""") == [(576, 480, 97, 664, 2)]
+    assert sql("""SELECT Fact_ID FROM traffic_silver_fact
+                  WHERE NB_SCATS_SITE = 100 AND Date = '2025-05-01' AND NB_DETECTOR = 1 AND Hour = 0""") == [
+        ("2ac9e305f4091b48d6c0416806f96ffd51f47ce4c1d3c4c40332eb7100dc70e5",)]
+    sizes = {name: store.read(name).count() for name in (*S.DIMENSION_TABLES, *S.MART_TABLES)}
+    assert list(sizes.values()) == [3, 4, 384, 4, 384, 480, 4, 480]
+    assert set(sql("SELECT NM_REGION, Year, Month, Monthly_Volume FROM traffic_gold_region_monthly")) == {
+        ("R1", 2025, 5, 595), ("R2", 2025, 5, 60), ("R2", 2024, 12, 9), (None, 2025, 5, None)}
+    assert dict(sql("SELECT Congestion_Level, count(*) FROM traffic_gold_congestion_flags GROUP BY ALL")) == {
+        "Normal": 473, "Low": 3, "Medium": 2, "High": 2}
+    assert sql("SELECT DISTINCT Date, DayOfWeek FROM dim_time ORDER BY Date") == [
+        (dt.date(2024, 12, 31), "Tuesday"), (dt.date(2025, 5, 1), "Thursday"),
+        (dt.date(2025, 5, 3), "Saturday"), (dt.date(2025, 5, 4), "Sunday")]
+
+    # The names show what later loads and rebuilds store.
+    later = write_csv(scratch, "VSDATA_later.csv", [line(400, "05/05/2025", 1, "R3", base=1)])
+    stages.ingest_csv_files(store, [(later, hours(24))])
+    stages.build_star(store)
+    assert sql("SELECT count(*), sum(Volume) FROM traffic_silver_fact") == [(672, 760)]
+    assert sql("SELECT count(*) FROM raw_traffic") == [(7,)]
