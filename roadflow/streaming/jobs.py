@@ -41,6 +41,12 @@ def stream_region_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return live.read_region_hourly(store)
 
 
+def stream_region_hourly_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    store = new_store(spark)
+    _run(live.start_hour_revisions(_messages(spark, folder), store, os.path.join(store.root, "_checkpoints", "revisions")))
+    return live.read_hour_revisions(store)
+
+
 def stream_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark)
     _run(live.start_live_marts(_messages(spark, folder), store, os.path.join(store.root, "_checkpoints", "marts")))

@@ -18,6 +18,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow import schema as S
@@ -28,6 +29,7 @@ from roadflow.session import cut_lineage, drop_scratch, new_scratch
 
 SLOT = ["site", "detector", "interval_start"]
 ALLOWED_DELAY_MINUTES = 135
+CLOSING_MINUTES = 5  # after its end, a clock hour's last prompt messages are in
 
 SLOT_READINGS = "live_slot_readings"
 ON_TIME_SLOTS = "live_on_time_slots"
@@ -35,6 +37,8 @@ REGION_HOURLY = "live_region_hourly"
 ALERTS = "live_congestion_alerts"
 LAST_SEEN = "live_detector_last_seen"
 LATE = "live_late_messages"
+ON_TIME_HISTORY = "live_on_time_history"
+HOUR_REVISIONS = "live_region_hour_revisions"
 
 
 def read_message_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -162,6 +166,70 @@ def read_alerts(store: TableStore) -> DataFrame:
     return store.read(ALERTS).select(*SLOT, "volume", "level")
 
 
+# Revisions of closed hours ------------------------------------------------------------------
+
+def hour_revisions(history: DataFrame, closing_minutes: int = CLOSING_MINUTES) -> DataFrame:
+    """How each region-hour sum changed after its hour closed.
+
+    ``history`` has one on-time message for each slot and arrival time.  Each
+    adds its volume to its region's hour and takes away that of the message it
+    replaces, which may have named another region.  NULL volumes count as 0.
+    """
+    reading = F.struct(
+        region_key("region").alias("region_key"), F.coalesce("volume", F.lit(0)).alias("change"), F.lit(1).alias("messages"))
+    before = F.lag("reading").over(Window.partitionBy(*SLOT).orderBy("received_at"))
+    replaced = F.struct(
+        F.col("before.region_key"), (-F.col("before.change")).alias("change"), F.lit(-1).alias("messages"))
+    steps = history.withColumn("reading", reading).withColumn("before", before).select(
+        "day", hour_start("interval_start").alias("window_start"), "received_at",
+        F.inline(F.when(F.col("before").isNull(), F.array("reading")).otherwise(F.array("reading", replaced))),
+    )
+    hour = ["region_key", "window_start", "day"]
+    moments = steps.groupBy(*hour, "received_at").agg(
+        F.sum("change").alias("change"), F.sum("messages").alias("messages"), F.max("messages").alias("newest"))
+    closed = F.col("received_at") > F.col("window_start") + F.make_dt_interval(hours=F.lit(1), mins=F.lit(closing_minutes))
+
+    def total(value: Column, when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, value)), F.lit(0)).cast("bigint")
+
+    return moments.groupBy(*hour).agg(
+        total(F.col("change"), ~closed).alias("closing_volume"),
+        F.sum("change").cast("bigint").alias("final_volume"),
+        F.count_if(closed & (F.col("change") != 0)).cast("bigint").alias("revisions"),
+        total(F.abs("change"), closed).alias("total_change"),
+        # A region that lost all its messages of an hour before the close has no sum to revise.
+        ((total(F.col("messages"), ~closed) > 0) | F.bool_or(closed & (F.col("newest") > 0))).alias("seen"),
+    ).filter("seen").drop("seen")
+
+
+def start_hour_revisions(
+    messages: DataFrame,
+    store: TableStore,
+    checkpoint: str,
+    trigger: dict | None = None,
+    closing_minutes: int = CLOSING_MINUTES,
+) -> StreamingQuery:
+    """Keep every on-time message that was ever current, and from them the revisions of each region-hour."""
+
+    def one_per_arrival(rows: DataFrame) -> DataFrame:
+        current = F.max(F.struct("message_id", "volume", "region")).alias("cur")
+        return rows.groupBy(*SLOT, "received_at", "day").agg(current).select(*SLOT, "received_at", "day", "cur.*")
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.select(*SLOT, "message_id", "received_at", clamp("volume").alias("volume"), "region", _day())
+        days = merge_into_days(store, ON_TIME_HISTORY, rows, one_per_arrival)
+        if days:
+            history = store.read(ON_TIME_HISTORY).filter(F.col("day").isin(days))
+            store.replace_partitions(HOUR_REVISIONS, hour_revisions(history, closing_minutes), "day", days)
+
+    return _start(messages.filter(on_time()), merge, checkpoint, trigger)
+
+
+def read_hour_revisions(store: TableStore) -> DataFrame:
+    return store.read(HOUR_REVISIONS).select(
+        "region_key", "window_start", "closing_volume", "final_volume", "revisions", "total_change")
+
+
 # Late messages ---------------------------------------------------------------------------
 
 def late_messages(messages: DataFrame) -> DataFrame:

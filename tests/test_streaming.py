@@ -7,6 +7,8 @@ corrections, late arrivals, negative and NULL volumes.
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from roadflow.plans.store import TableStore
 from roadflow.streaming import live
 
@@ -109,6 +111,24 @@ def test_live_marts_and_alerts_survive_restarts(spark, scratch):
     assert alerts == expected
 
 
+def test_hour_revisions_survive_restarts(spark, scratch):
+    store, _ = run_in_rounds(spark, scratch, live.start_hour_revisions)
+    got = {(r["region_key"], r["window_start"]): tuple(r)[2:] for r in live.read_hour_revisions(store).collect()}
+    # All on-time messages of 08:00 came before its close at 09:05: 40 + 120, then 120 corrected to 60.
+    assert got == {
+        ("R1", at(0)): (100, 100, 0, 0), (None, at(0)): (0, 0, 0, 0), ("R2", at(-1200)): (77, 77, 0, 0)}
+
+
+def test_hour_revisions_count_changes_after_the_close(spark):
+    rows = [(1, 10, 1, "r1", at(0), 40, at(16)), (2, 10, 1, "r1", at(0), 50, at(70)), (3, 10, 2, "r1", at(0), 10, at(70)),
+            (4, 10, 2, "r2", at(0), 10, at(80)), (5, 10, 1, "r1", at(0), 50, at(90))]
+    history = spark.createDataFrame(rows, SCHEMA).withColumn("day", F.to_date("interval_start"))
+    got = {r["region_key"]: (r["closing_volume"], r["final_volume"], r["revisions"], r["total_change"])
+           for r in live.hour_revisions(history).collect()}
+    # R1: 40 at the close, 60 at 09:10, 50 at 09:20 when a detector moves to R2; the last message changes nothing.
+    assert got == {"R1": (40, 50, 2, 30), "R2": (0, 10, 1, 10)}
+
+
 def test_late_quarantine_is_exactly_once_across_restarts(spark, scratch):
     store, seen = run_in_rounds(spark, scratch, live.start_late_quarantine)
     got = sorted((r["message_id"], r["minutes_late"]) for r in live.read_late_messages(store).collect())
