@@ -94,11 +94,10 @@ def stuck_detectors(loaded: DataFrame, min_run: int = 12) -> DataFrame:
     """Detector-days that look faulty: every reading 0, or one positive value held
     for at least ``min_run`` consecutive slots.  Each distinct (site, detector,
     Date, readings) counts once."""
-    days = loaded.select(S.SITE, S.DETECTOR, "Date", "readings").distinct()
     # Clamping turns negatives into 0, which is not positive, so runs of positive
     # values and "all zero after clamping" (every reading <= 0) need no clamp.
-    flagged = days.select(
-        S.SITE, S.DETECTOR, "Date",
+    flagged = loaded.select(
+        S.SITE, S.DETECTOR, "Date", "readings",
         F.coalesce(F.forall("readings", lambda x: x <= 0), F.lit(False)).alias("all_zero"),
         longest_positive_run("readings").alias("run"),
     )
@@ -106,7 +105,9 @@ def stuck_detectors(loaded: DataFrame, min_run: int = 12) -> DataFrame:
         F.when(F.col("all_zero"), F.lit("all_zero"))
         .when(F.col("run.run_length") >= min_run, F.lit("flat_run"))
     )
-    return flagged.withColumn("kind", kind).filter(F.col("kind").isNotNull()).select(
+    # Only the few flagged rows are shuffled to leave out repeated lines.
+    faulty = flagged.withColumn("kind", kind).filter(F.col("kind").isNotNull())
+    return faulty.dropDuplicates([S.SITE, S.DETECTOR, "Date", "readings"]).select(
         S.SITE, S.DETECTOR, "Date", "kind",
         F.when(F.col("all_zero"), F.lit(0)).otherwise(F.col("run.run_start")).cast("int").alias("run_start"),
         F.when(F.col("all_zero"), F.lit(S.SLOTS)).otherwise(F.col("run.run_length")).cast("int").alias("run_length"),

@@ -193,15 +193,21 @@ def congestion_episodes(flags: DataFrame) -> DataFrame:
 # volumes (see :func:`roadflow.operators.wide.slot_sums`).  Counting congested
 # slots on these arrays avoids generating one row per detector slot.
 
-def _lowest_bound(bands=S.CONGESTION_BANDS) -> int:
-    return min(bound for _, bound in bands)
+def _congested_per_slot(detector_slots: DataFrame, bands=S.CONGESTION_BANDS) -> DataFrame:
+    """(NM_REGION, slot, congested_slots): how many detector-days were congested in each of the 96 slots."""
+    bound = min(bound for _, bound in bands)
+    counts = detector_slots.groupBy(S.REGION).agg(
+        *[F.count_if(F.col("sums")[i] > bound).alias(f"_c{i}") for i in range(S.SLOTS)]
+    )
+    return counts.select(
+        S.REGION, F.posexplode(F.array(*[F.col(f"_c{i}") for i in range(S.SLOTS)])).alias("slot", "congested_slots")
+    )
 
 
 def congested_regions_from_slots(detector_slots: DataFrame, k: int = 3, bands=S.CONGESTION_BANDS) -> DataFrame:
     """:func:`congested_regions` from per-detector-day slot arrays."""
-    bound = _lowest_bound(bands)
-    per_row = detector_slots.select(S.REGION, F.size(F.filter("sums", lambda v: v > bound)).alias("c"))
-    counts = per_row.groupBy(S.REGION).agg(F.sum("c").cast("bigint").alias("congested_slots"))
+    counts = _congested_per_slot(detector_slots, bands).groupBy(S.REGION).agg(
+        F.sum("congested_slots").cast("bigint").alias("congested_slots"))
     top = counts.orderBy(F.col("congested_slots").desc(), F.col(S.REGION).asc_nulls_last()).limit(k)
     order = Window.orderBy(F.col("congested_slots").desc(), F.col(S.REGION).asc_nulls_last())
     return top.select(S.REGION, "congested_slots", F.row_number().over(order).cast("int").alias("rank"))
@@ -209,15 +215,8 @@ def congested_regions_from_slots(detector_slots: DataFrame, k: int = 3, bands=S.
 
 def congestion_heatmap_from_slots(detector_slots: DataFrame, bands=S.CONGESTION_BANDS) -> DataFrame:
     """:func:`congestion_heatmap` from per-detector-day slot arrays."""
-    bound = _lowest_bound(bands)
-    counts = detector_slots.groupBy(S.REGION).agg(
-        *[F.count_if(F.col("sums")[i] > bound).alias(f"_c{i}") for i in range(S.SLOTS)]
-    )
-    long = counts.select(
-        S.REGION, F.posexplode(F.array(*[F.col(f"_c{i}") for i in range(S.SLOTS)])).alias("slot", "congested_slots")
-    )
     order = Window.partitionBy(S.REGION).orderBy(F.col("congested_slots").desc(), F.col("slot"))
-    return long.select(
+    return _congested_per_slot(detector_slots, bands).select(
         S.REGION,
         time_label("slot").alias("Time_Label"),
         F.col("congested_slots").cast("bigint").alias("congested_slots"),

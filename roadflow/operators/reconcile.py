@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadflow import schema as S
 from roadflow.functions.slots import clamp
 from roadflow.operators.joins import broadcast_if_small
+from roadflow.session import cut_lineage
 
 SLOT = ["site", "detector", "interval_start"]
 
@@ -25,7 +26,7 @@ def stream_batch_reconcile(messages: DataFrame, loaded: DataFrame) -> DataFrame:
     Only (site, detector, Date) with at least one live message are compared.
     Where loaded rows disagree on a slot, the greatest clamped reading counts.
     """
-    stream = current_messages(messages).select(*SLOT, clamp("volume").alias("stream_volume"))
+    stream = cut_lineage(current_messages(messages).select(*SLOT, clamp("volume").alias("stream_volume")))
     days = stream.select(
         F.col("site").alias(S.SITE), F.col("detector").alias(S.DETECTOR), F.to_date("interval_start").alias("Date")
     ).distinct()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadflow import schema as S
 from roadflow.functions.slots import clamp
 from roadflow.operators.wide import group_totals
+from roadflow.session import cut_lineage
 
 PERCENTILES = (0.5, 0.9, 0.99)
 
@@ -72,7 +73,7 @@ def approx_top_sites(loaded: DataFrame, min_share: float = 0.01) -> DataFrame:
     Per-site totals are exact (one partial aggregate per task) and the grand
     total is one number, so the shares are exact estimates.
     """
-    per_site = group_totals(loaded, [S.SITE], "v")
+    per_site = cut_lineage(group_totals(loaded, [S.SITE], "v"))
     total = per_site.agg(F.sum("v")).first()[0] or 0
     if total == 0:
         return per_site.select(S.SITE, F.lit(None).cast("double").alias("share_estimate")).limit(0)
