@@ -8,12 +8,13 @@ the slot planned for its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,9 +25,12 @@ from roadflow.session import cut_lineage
 CAPACITY = 1024
 END_ID = 2
 ROWS_PER_RANKING = 500_000
-_CACHED_WORDS = 400_000
-# How byte-level BPE tokenizers cut a text before merging.
-_WORD = regex.compile(r"'(?:[smtd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_CACHED_WORDS = 1_000_000
+# Byte-level BPE tokenizers cut a text at least where these parts end: contractions, runs of letters
+# and digits or of other characters, with a blank before them, and other white space.  Unlike for
+# Python, the separators \x1c to \x1f are no white space for them.
+_PART = re.compile(
+    r"'(?:[smtd]|re|ve|ll)| ?(?:[^\W_]+|(?:[^\w\s]|[_\x1c-\x1f])+)|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 _PIECES = T.ArrayType(T.StructType([
     T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
     T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType()),
@@ -34,7 +38,7 @@ _PIECES = T.ArrayType(T.StructType([
 
 
 class Encoder:
-    """Byte-level BPE ids, with the ids of frequent words kept.
+    """Byte-level BPE ids, with the ids of words kept.
 
     Such tokenizers cut a text into words first and never merge across them, so
     each different word is encoded once.  Strings of control tokens are ordinary text.
@@ -54,7 +58,7 @@ class Encoder:
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        words = _WORD.findall(text)
+        words = _PART.findall(text)
         known = self._known
         if len(known) > _CACHED_WORDS:
             known.clear()
@@ -63,20 +67,24 @@ class Encoder:
         return b"".join(map(known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that its words outlast a task."""
+    return Encoder(path)
+
+
 def pieces(text: str | Column, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> Column:
     """Array of (piece, start, length, ids_crc32): each text's ids and ``end_id``, cut where longer than ``capacity``.
 
     All pieces but the first are full.  Null texts count as empty, which leaves ``end_id`` alone.
     """
     end = np.array([end_id], "<u4").tobytes()
-    encoder: list[Encoder] = []
 
     def cut(texts: pa.Array) -> pa.Array:
-        if not encoder:
-            encoder.append(Encoder(tokenizer))
+        encoder = _encoder(tokenizer)
         rows, ends = [], [0]
         for text in texts:
-            ids = encoder[0].ids(text.as_py() or "") + end
+            ids = encoder.ids(text.as_py() or "") + end
             n = len(ids) // 4
             stops = range((n - 1) % capacity + 1, n + 1, capacity)
             start = 0

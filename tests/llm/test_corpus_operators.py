@@ -112,6 +112,17 @@ def test_packing_keeps_all_tokens(documents, empty):
     assert packing.pack_texts(empty, TOKENIZER).count() == 0
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
+def test_encoding_by_parts_equals_whole_texts():
+    from tokenizers import Tokenizer
+
+    tokenizer, encoder, rng = Tokenizer.from_file(TOKENIZER), packing.Encoder(TOKENIZER), random.Random(1)
+    signs = "ab1²Ⅷé'srevl  \n\t\x1c\x85_.,!…中\u3000\u0301<|\U0001f600"
+    for _ in range(5000):
+        text = "".join(rng.choice(signs) for _ in range(rng.randint(0, 30)))
+        assert encoder.ids(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_plan_equals_best_fit_decreasing():
     rng = random.Random(4)
     for _ in range(200):
