@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from bisect import bisect_left, insort
 from functools import lru_cache
@@ -25,7 +26,7 @@ from roadflow.session import cut_lineage
 CAPACITY = 1024
 END_ID = 2
 ROWS_PER_RANKING = 500_000
-_CACHED_WORDS = 1_000_000
+_KEPT_WORDS = 1_000_000
 # Byte-level BPE tokenizers cut a text at least where these parts end: contractions, runs of letters
 # and digits or of other characters, with a blank before them, and other white space.  Unlike for
 # Python, the separators \x1c to \x1f are no white space for them.
@@ -37,34 +38,28 @@ _PIECES = T.ArrayType(T.StructType([
 ]))
 
 
-class Encoder:
-    """Byte-level BPE ids, with the ids of words kept.
+class Encoder(dict):
+    """Byte-level BPE ids of texts, as little-endian unsigned 32-bit integers; holds those of the words seen.
 
     Such tokenizers cut a text into words first and never merge across them, so
     each different word is encoded once.  Strings of control tokens are ordinary text.
     """
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def __missing__(self, word: str) -> bytes:
+        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
 
     def ids(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        words = _PART.findall(text)
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        if new := list(set(words).difference(known)):
-            known.update(zip(new, self._encode(new)))
-        return b"".join(map(known.__getitem__, words))
+        if len(self) > _KEPT_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, _PART.findall(text)))
 
 
 @lru_cache(maxsize=1)
