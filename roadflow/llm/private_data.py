@@ -148,9 +148,10 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 def sanitize(documents: DataFrame) -> DataFrame:
     """Documents with personal data and revealing terms replaced in ``text``; all columns stay."""
-    clean = find_private(documents.withColumnRenamed("spans", "_spans") if "spans" in documents.columns else documents)
-    clean = clean.withColumn("text", without_spans(F.col("text"), F.col("spans"))).drop("spans")
-    return clean.withColumnRenamed("_spans", "spans").select(documents.columns)
+    others = F.struct(*(c for c in documents.columns if c != "text")).alias("others")  # so that no name clashes
+    found = find_private(documents.select(others, "text"))
+    clean = without_spans(F.col("text"), F.col("spans")).alias("text")
+    return found.select(*(clean if c == "text" else F.col("others")[c].alias(c) for c in documents.columns))
 
 
 def private_spans(spark, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ CHUNK_BYTES = 1 << 20
 VERSION = "WARC/1.1\r\n"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _CHUNKS = (
-    "key long, chunk int, last boolean, record_type string, refers_to long, declared string, payload_bytes long, data binary"
+    "record string, key long, chunk int, last boolean, record_type string, refers_to long, declared string, payload_bytes long, data binary"
 )
 _RECORDS = "key long, payload_bytes long, payload_digest string, record_type string, refers_to long, intact boolean"
 
@@ -43,7 +43,7 @@ def first_copies(payloads: DataFrame) -> DataFrame:
 
 def _records(archive: str, date: str, chunk_bytes: int):
     """Rows with a payload to WARC records, one for each chunk, without the version line and archive id."""
-    def record(key: int, kind: str, url: str, headers: list[str], block: bytes, chunk: int) -> bytes:
+    def record(key: int | str, kind: str, url: str, headers: list[str], block: bytes, chunk: int) -> bytes:
         name = f"<urn:roadflow:{archive}:{key}:{chunk}>"
         lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"WARC-Date: {date}", f"WARC-Target-URI: {url}", *headers,
                  f"Content-Length: {len(block)}"]
@@ -54,13 +54,15 @@ def _records(archive: str, date: str, chunk_bytes: int):
             for row in range(batch.num_rows):
                 key, url, sha1, first, payload = (batch.column(i)[row] for i in range(5))
                 key, first = key.as_py(), first.as_py()
+                own = uuid.uuid4().hex if key is None else key
                 data, url = memoryview(payload.as_buffer()), re.sub(r"\s", "%20", url.as_py() or "about:blank")
                 digest = base64.b32encode(bytes.fromhex(sha1.as_py())).decode()
-                about = [f"WARC-Payload-Digest: sha1:{digest}", f"X-Key: {key}", f"X-Payload-Length: {len(data)}"]
+                about = [f"WARC-Payload-Digest: sha1:{digest}", f"X-Payload-Length: {len(data)}"]
+                about += [] if key is None else [f"X-Key: {key}"]
                 if first != key:
                     about += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
                               f"WARC-Refers-To: <urn:roadflow:{archive}:{first}:1>", "Content-Type: application/http;msgtype=response"]
-                    made = [record(key, "revisit", url, about, HTTP_HEAD, 1)]
+                    made = [record(own, "revisit", url, about, HTTP_HEAD, 1)]
                     yield pa.RecordBatch.from_pydict({"value": pa.array(made, pa.binary())})
                     continue
                 stops = range(0, max(len(data), 1), chunk_bytes)
@@ -69,13 +71,13 @@ def _records(archive: str, date: str, chunk_bytes: int):
                     if len(stops) > 1:
                         more.append(f"WARC-Segment-Number: {number}")
                     if number > 1:
-                        more.append(f"WARC-Segment-Origin-ID: <urn:roadflow:{archive}:{key}:1>")
+                        more.append(f"WARC-Segment-Origin-ID: <urn:roadflow:{archive}:{own}:1>")
                     if number == len(stops) > 1:
                         more.append(f"WARC-Segment-Total-Length: {len(HTTP_HEAD) + len(data)}")
                     if number == 1:
                         more.append("Content-Type: application/http;msgtype=response")
                         block = HTTP_HEAD + block
-                    made = [record(key, "response" if number == 1 else "continuation", url, about + more, block, number)]
+                    made = [record(own, "response" if number == 1 else "continuation", url, about + more, block, number)]
                     yield pa.RecordBatch.from_pydict({"value": pa.array(made, pa.binary())})
 
     return write
@@ -84,7 +86,7 @@ def _records(archive: str, date: str, chunk_bytes: int):
 def write_archive(payloads: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES) -> str:
     """Write rows (key, url, payload) as WARC files into the new folder ``folder``; returns the archive's id.
 
-    Rows of equal payload and the same smallest key are all responses; keys are unique otherwise.
+    Keys are unique, but any number of rows may have none; these are records of their own too.
     """
     archive, date = str(uuid.uuid4()), dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = first_copies(payloads.select("key", "url", "payload")).select("key", "url", "sha1", "first_key", "payload")
@@ -118,7 +120,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kind = headers["WARC-Type"]
             first = re.search(r":(-?\d+):1>$", headers.get("WARC-Refers-To", ""))
             yield pa.RecordBatch.from_pydict({
-                "key": pa.array([int(headers["X-Key"])], pa.int64()), "chunk": pa.array([number], pa.int32()),
+                "record": [headers["WARC-Record-ID"].rpartition(":")[0]],
+                "key": pa.array([int(headers["X-Key"]) if "X-Key" in headers else None], pa.int64()), "chunk": pa.array([number], pa.int32()),
                 "last": [("WARC-Segment-Number" in headers) == ("WARC-Segment-Total-Length" in headers)],
                 "record_type": ["revisit" if kind == "revisit" else "response"],
                 "refers_to": pa.array([int(first[1]) if first else None], pa.int64()),
@@ -169,7 +172,7 @@ def read_records(chunks: DataFrame) -> DataFrame:
     """One row for each record with the size and digest of its whole payload, and whether both are as declared."""
     single = (F.col("chunk") == 1) & F.col("last")
     parts = chunks.filter(~single)
-    parts = parts.repartition("key").sortWithinPartitions("key", "chunk")
+    parts = parts.repartition("record").sortWithinPartitions("record", "chunk")
     return chunks.filter(single).mapInArrow(_fold, _RECORDS).unionAll(parts.mapInArrow(_fold, _RECORDS))
 
 

@@ -204,6 +204,9 @@ def test_private_data(spark, documents, empty):
     assert clean.columns == table.columns and found[0]["spans"] == "old"
     assert "[TERM]" in found[7]["text"] and "Zanzibarov" not in found[7]["text"]
     assert private_data.sanitize(empty).count() == 0
+    clashing = table.select("text", *(F.lit(7).alias(c) for c in ("text_key", "_key", "terms", "others")))
+    again = private_data.sanitize(clashing)
+    assert again.columns == clashing.columns and again.filter("text LIKE '%[EMAIL]%' AND terms = 7").count() == 7
 
 
 def test_archive_round_trip(spark, scratch):
@@ -220,6 +223,14 @@ def test_archive_round_trip(spark, scratch):
     assert {k: r["refers_to"] for k, r in found.items()} == {1: None, 2: None, 3: 1, 4: 2, 5: None}
 
 
+def test_archive_of_rows_without_keys(spark, scratch):
+    table = spark.createDataFrame([(None, None, "y" * 500)] * 3 + [(None, "u", "z" * 300)], "key long, url string, payload string")
+    archive = warc.write_archive(table, scratch, chunk_bytes=100)
+    found = warc.read_records(warc.read_chunks(spark, scratch, archive)).collect()
+    assert sorted((r["payload_bytes"], r["record_type"], r["intact"], r["key"]) for r in found) == [
+        (300, "response", True, None)] + [(500, "response", True, None)] * 3
+
+
 def test_page_text(spark):
     page = ("<html><head><title>T</title></head><body><nav>menu</nav><article><h1>A &amp; B</h1><p>one<br>two <b>three</p>"
             "<div class='share-box'>share</div><p>Only here {}<!-- no --><script>x</script></article><footer>f</footer>")
