@@ -30,6 +30,28 @@ _CHUNKS = (
 _RECORDS = "key long, payload_bytes long, payload_digest string, record_type string, refers_to long, intact boolean"
 
 
+_CHUNK_SCHEMA = pa.schema([
+    ("record", pa.string()), ("key", pa.int64()), ("chunk", pa.int32()), ("last", pa.bool_()), ("record_type", pa.string()),
+    ("refers_to", pa.int64()), ("declared", pa.string()), ("payload_bytes", pa.int64()), ("data", pa.binary()),
+])
+
+
+def _batched(rows: Iterator[tuple], schema: pa.Schema, most_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Rows that end in their bytes as record batches of about ``most_bytes``."""
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1]) + 256
+        if size >= most_bytes:
+            yield batch()
+            held, size = [], 0
+    if held:
+        yield batch()
+
+
 def first_copies(payloads: DataFrame) -> DataFrame:
     """Add ``sha1`` and ``first_key``, the smallest key of all rows with an equal payload; null payloads are empty."""
     payloads = payloads.withColumn("payload", F.coalesce(F.col("payload").cast("binary"), F.lit(b"")))
@@ -49,7 +71,7 @@ def _records(archive: str, date: str, chunk_bytes: int):
                  f"Content-Length: {len(block)}"]
         return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n"
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes]]:
         for batch in batches:
             for row in range(batch.num_rows):
                 key, url, sha1, first, payload = (batch.column(i)[row] for i in range(5))
@@ -62,8 +84,7 @@ def _records(archive: str, date: str, chunk_bytes: int):
                 if first != key:
                     about += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
                               f"WARC-Refers-To: <urn:roadflow:{archive}:{first}:1>", "Content-Type: application/http;msgtype=response"]
-                    made = [record(own, "revisit", url, about, HTTP_HEAD, 1)]
-                    yield pa.RecordBatch.from_pydict({"value": pa.array(made, pa.binary())})
+                    yield (record(own, "revisit", url, about, HTTP_HEAD, 1),)
                     continue
                 stops = range(0, max(len(data), 1), chunk_bytes)
                 for number, start in enumerate(stops, 1):
@@ -77,10 +98,9 @@ def _records(archive: str, date: str, chunk_bytes: int):
                     if number == 1:
                         more.append("Content-Type: application/http;msgtype=response")
                         block = HTTP_HEAD + block
-                    made = [record(own, "response" if number == 1 else "continuation", url, about + more, block, number)]
-                    yield pa.RecordBatch.from_pydict({"value": pa.array(made, pa.binary())})
+                    yield (record(own, "response" if number == 1 else "continuation", url, about + more, block, number),)
 
-    return write
+    return lambda batches: _batched(records(batches), pa.schema([("value", pa.binary())]))
 
 
 def write_archive(payloads: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES) -> str:
@@ -96,12 +116,13 @@ def write_archive(payloads: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYT
     about = "software: roadflow\r\nformat: WARC File Format 1.1\r\n"
     info = (f"{VERSION}WARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:{archive}>\r\nWARC-Date: {date}\r\n"
             f"Content-Type: application/warc-fields\r\nContent-Length: {len(about)}\r\n\r\n{about}\r\n")
-    records.write.option("lineSep", "\r\n").text(f"{folder}/records")
-    payloads.sparkSession.createDataFrame([(info,)], "value string").write.option("lineSep", "\r\n").text(f"{folder}/info")
+    records.write.option("lineSep", "\r\n").option("compression", "gzip").text(f"{folder}/records")
+    payloads.sparkSession.createDataFrame([(info,)], "value string").write.option("lineSep", "\r\n").option("compression", "gzip").text(f"{folder}/info")
     return archive
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of the chunk table, from the text of each record."""
     for batch in batches:
         for value in batch.column(0):
             raw = memoryview(value.as_buffer())
@@ -119,27 +140,24 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 block = block[len(HTTP_HEAD) :]
             kind = headers["WARC-Type"]
             first = re.search(r":(-?\d+):1>$", headers.get("WARC-Refers-To", ""))
-            yield pa.RecordBatch.from_pydict({
-                "record": [headers["WARC-Record-ID"].rpartition(":")[0]],
-                "key": pa.array([int(headers["X-Key"]) if "X-Key" in headers else None], pa.int64()), "chunk": pa.array([number], pa.int32()),
-                "last": [("WARC-Segment-Number" in headers) == ("WARC-Segment-Total-Length" in headers)],
-                "record_type": ["revisit" if kind == "revisit" else "response"],
-                "refers_to": pa.array([int(first[1]) if first else None], pa.int64()),
-                "declared": [headers["WARC-Payload-Digest"].removeprefix("sha1:")],
-                "payload_bytes": pa.array([int(headers["X-Payload-Length"])], pa.int64()),
-                "data": pa.array([bytes(block)], pa.binary()),
-            })
+            yield (
+                headers["WARC-Record-ID"].rpartition(":")[0], int(headers["X-Key"]) if "X-Key" in headers else None, number,
+                ("WARC-Segment-Number" in headers) == ("WARC-Segment-Total-Length" in headers),
+                "revisit" if kind == "revisit" else "response", int(first[1]) if first else None,
+                headers["WARC-Payload-Digest"].removeprefix("sha1:"), int(headers["X-Payload-Length"]), bytes(block),
+            )
 
 
 def read_chunks(spark: SparkSession, folder: str, archive: str) -> DataFrame:
     """The archive's chunk table: one row for each record or segment, with its part of the payload.
 
-    Files are split between records: each starts with the version line and the
-    archive's random id, which no payload holds.
+    Each file holds the records of one task and is read as a stream.  A record
+    starts with the version line and the archive's random id, which no payload holds.
     """
     start = f"{VERSION}WARC-Warcinfo-ID: <urn:uuid:{archive}>\r\n"
     lines = spark.read.option("lineSep", start).text(f"{folder}/records")
-    return lines.select(F.col("value").cast("binary")).mapInArrow(_parse, _CHUNKS)
+    return lines.select(F.col("value").cast("binary")).mapInArrow(
+        lambda batches: _batched(_parsed(batches), _CHUNK_SCHEMA), _CHUNKS)
 
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
