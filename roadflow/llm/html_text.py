@@ -1,8 +1,9 @@
 """Extract the main text of web pages with the help of a style tree for each host.
 
-The pages of a host are merged into one tree: for every place in the markup it
-counts which child elements (presentation) and which texts (content) occur
-there.  Places where all pages look and read alike have a low entropy; such
+The different pages of a host are merged into one tree: for every place in the
+markup it counts which child elements (presentation) and which texts (content)
+occur there.  Copies of a page count once, as they say nothing about what the
+host repeats on other pages.  Places where all pages look and read alike have a low entropy; such
 branches are templates and are removed from each page, as are elements whose
 tag or class says that they are no part of the article.
 """
@@ -145,12 +146,20 @@ def main_text(page: str, removed: frozenset[int] = frozenset()) -> str:
     return "\n\n".join(inside or [b for b, _ in found])
 
 
-_NODES = T.ArrayType(T.StructType([T.StructField(n, T.LongType()) for n in ("place", "style", "content")]))
+_NODE = ("place", "style", "content", "pages")
+_NODES = T.ArrayType(T.StructType([T.StructField(n, T.LongType()) for n in _NODE]))
 
 
 def _nodes(pages: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("place", "style", "content")]))
-    return pa.array([[dict(zip(("place", "style", "content"), n)) for n in blocks(p.as_py() or "")[1]] for p in pages], kind)
+    """The elements of each page; ``pages`` is 1 for the first element at a place and 0 for the others there."""
+    rows = []
+    for page in pages:
+        seen: set[int] = set()
+        rows.append([])
+        for node in blocks(page.as_py() or "")[1]:
+            rows[-1].append(dict(zip(_NODE, (*node, int(node[0] not in seen)))))
+            seen.add(node[0])
+    return pa.array(rows, pa.list_(pa.struct([(n, pa.int64()) for n in _NODE])))
 
 
 def _texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
@@ -161,17 +170,22 @@ def template_places(pages: DataFrame, least_pages: int = LEAST_PAGES, least_impo
     """The places of low importance in the style tree of each host: (host, places).
 
     A place's importance is the larger of the entropies of its styles and of its
-    contents, each divided by the most it can be.  Places seen fewer than
-    ``least_pages`` times are not judged.
+    contents, each divided by the most it can be.  Pages with equal elements
+    count once, and places on fewer than ``least_pages`` different pages are
+    not judged.
     """
-    nodes = pages.select("host", F.explode(F.arrow_udf(_nodes, _NODES)(F.col("html"))).alias("n")).select("host", "n.*")
+    trees = pages.select("host", F.arrow_udf(_nodes, _NODES)(F.col("html")).alias("nodes"))
+    different = trees.withColumn("page", F.xxhash64("nodes")).dropDuplicates(["host", "page"])
+    nodes = different.select("host", F.explode("nodes").alias("n")).select("host", "n.*")
     n_log_n = F.col("n") * F.log("n")
-    contents = nodes.groupBy("host", "place", "style", "content").agg(F.count("*").alias("n"))
-    styles = contents.groupBy("host", "place", "style").agg(F.sum(n_log_n).alias("content_sum"), F.sum("n").alias("n"))
+    contents = nodes.groupBy("host", "place", "style", "content").agg(F.count("*").alias("n"), F.sum("pages").alias("pages"))
+    styles = contents.groupBy("host", "place", "style").agg(
+        F.sum(n_log_n).alias("content_sum"), F.sum("n").alias("n"), F.sum("pages").alias("pages"))
     places = styles.groupBy("host", "place").agg(
-        F.sum("content_sum").alias("content_sum"), F.sum(n_log_n).alias("style_sum"), F.sum("n").alias("n"))
+        F.sum("content_sum").alias("content_sum"), F.sum(n_log_n).alias("style_sum"), F.sum("n").alias("n"),
+        F.sum("pages").alias("pages"))
     entropy = [F.log("n") - F.col(c) / F.col("n") for c in ("content_sum", "style_sum")]
-    low = places.filter((F.col("n") >= least_pages) & (F.greatest(*entropy) < least_importance * F.log("n")))
+    low = places.filter((F.col("pages") >= least_pages) & (F.greatest(*entropy) < least_importance * F.log("n")))
     return low.groupBy("host").agg(F.collect_set("place").alias("places"))
 
 

@@ -242,6 +242,17 @@ def test_page_text(spark):
     assert [found[i] for i in (1, 2, 3, 4, 12)] == ["A & B\n\none two three\n\nOnly here 1", "", "plain", "", "text 2"]
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<html><body><article><p>{}</p></article></body></html>"
+    rows = [(k, "http://h/a", page.format("copied")) for k in range(200)]
+    rows += [(1000 + k, f"http://h/{k}", page.format(f"other {k}")) for k in range(5)]
+    rows += [(2000 + k, "http://single/", page.format("alone")) for k in range(10)]
+    rows += [(3000, "http://list/", "<ul>" + "<li>same</li>" * 12 + "</ul>")]
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0] == "copied" and found[1003] == "other 3" and found[2000] == "alone"
+    assert found[3000] == "\n\n".join(["same"] * 12)
+
+
 def test_toxicity_learns_marked_words(spark, empty):
     bad = ["grobvile", "grobnast", "grobfoul"]  # made-up insults
     rows = []
