@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 LEAST_PAGES = 10
 LEAST_IMPORTANCE = 0.1
+HOST_PARTS = 64
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)",
@@ -190,13 +191,18 @@ def template_places(pages: DataFrame, least_pages: int = LEAST_PAGES, least_impo
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """Add ``text`` to pages (url, html); null pages have none, and pages without a url form one host."""
+    """Add ``text`` to pages (url, html); null pages have none, and pages without a url form one host.
+
+    The pages of a host meet its templates in HOST_PARTS parts, so that a large host is spread over tasks.
+    """
+    part = F.pmod(F.xxhash64(*(c for c, kind in pages.dtypes if "map<" not in kind and kind != "variant")), F.lit(HOST_PARTS))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://([^/?#]+)", 1))
     pages = pages.withColumn("host", host)
     templates = template_places(pages).withColumnRenamed("host", "_host")
-    joined = pages.join(templates, F.col("host") == F.col("_host"), "left")
+    templates = templates.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    joined = pages.join(templates, (F.col("host") == F.col("_host")) & (part == F.col("_part")), "left")
     text = F.arrow_udf(_texts, T.StringType())(F.col("html"), F.col("places"))
-    return joined.withColumn("text", text).drop("host", "_host", "places")
+    return joined.withColumn("text", text).drop("host", "_host", "_part", "places")
 
 
 def page_texts(spark, folder: str) -> DataFrame:

@@ -253,6 +253,22 @@ def test_copies_of_a_page_are_no_template(spark):
     assert found[3000] == "\n\n".join(["same"] * 12)
 
 
+def test_pages_of_one_host_are_spread(spark):
+    template = "<article><div class=box>Always the same</div><p>text {}</p></article>"
+    table = spark.createDataFrame([(k, "http://h/", template.format(k)) for k in range(400)], "page_id long, url string, html string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = html_text.extract_text(table).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r["page_id"]: r["text"] for r in rows} == {k: f"text {k}" for k in range(400)}
+    assert max(collections.Counter(r["task"] for r in rows).values()) < 200
+
+
 def test_toxicity_learns_marked_words(spark, empty):
     bad = ["grobvile", "grobnast", "grobfoul"]  # made-up insults
     rows = []
