@@ -27,6 +27,7 @@ SKETCHES = 20
 KEPT = 3
 SIMILARITY = 0.8
 HEADS = 8
+BUCKET_ROWS = 1_000
 _ODD = np.random.default_rng(11).integers(1, 1 << 63, (2, 64), dtype=np.uint64) | np.uint64(1)
 
 
@@ -121,6 +122,41 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").filter(similarity >= SIMILARITY).select("a", "b")
 
 
+def _shingles(texts: pa.Array) -> pa.Array:
+    return pa.array([_shingles_of(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
+
+
+def possible_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts (key, text, component) of different components, with all that are similar enough.
+
+    Similar texts share four fifths of the shingles of each.  So in any order
+    of all shingles, the first one they share is among the first fifth of each
+    text, or next to it, and enough others follow it in both.  With rare
+    shingles first, few other texts share one there.  Texts of the component that is the most common around a shingle
+    are only paired with those of others, and crowded shingles in parts.
+    """
+    shingled = texts.select("key", "component", F.arrow_udf(_shingles, T.ArrayType(T.LongType()))("text").alias("shingles"))
+    rows = shingled.select("key", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("uses")).filter("uses > 1")
+    ranked = rows.join(shared, "shingle").groupBy("key", "component", "size").agg(
+        F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("ranked"))
+    # Shingles of one text only come first; they take up places but can't be shared.
+    places = F.expr("size div 5 + 1 - (size - size(ranked))").cast("int")
+    first = ranked.withColumn("places", places).filter("places > 0").select(
+        "key", "component", "size", F.size("ranked").alias("sharable"),
+        F.posexplode(F.slice("ranked", F.lit(1), F.col("places"))["shingle"]).alias("place", "shingle"))
+    first = cut_lineage(first.select("key", "component", "size", "shingle", (F.col("sharable") - F.col("place")).alias("rest")))
+    buckets = first.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max_by("component", "n").alias("main"), F.count("*").alias("components"),
+        F.ceil(F.sum("n") / BUCKET_ROWS).cast("int").alias("parts")).filter("components > 1")
+    placed = first.join(buckets, "shingle")
+    some = placed.filter("component != main").select(
+        "shingle", F.pmod("key", "parts").cast("int").alias("part"), *(F.col(c).alias(f"_{c}") for c in ("key", "component", "size", "rest")))
+    every = placed.select("shingle", "key", "component", "size", "rest", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
+    pairs = some.join(every, ["shingle", "part"]).filter("component != _component AND 9 * least(rest, _rest) >= 4 * (size + _size)")
+    return pairs.select(F.greatest("key", "_key").alias("a"), F.least("key", "_key").alias("b")).distinct()
+
+
 def classes(documents: DataFrame) -> DataFrame:
     """(doc_id, key, class_id) of every document (doc_id, text); documents of one class are linked by similarity.
 
@@ -128,8 +164,9 @@ def classes(documents: DataFrame) -> DataFrame:
     of the graph.  Texts that share a sketch are compared with the text most
     central among them; those that stay apart from it are compared with the
     next HEADS central ones, and then with the central ones among themselves.
-    So a large group costs comparisons in proportion to its size, and small
-    ones are compared in full.  Texts without words are only alike if equal.
+    This compares small groups in full.  Where a larger group is not yet one
+    class, all pairs that can be similar by their rare shingles follow.
+    Texts without words are only alike if equal.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("key", F.xxhash64("text"))
@@ -148,18 +185,26 @@ def classes(documents: DataFrame) -> DataFrame:
     def heads(of: DataFrame, many: int) -> DataFrame:
         return of.withColumn("rank", rank).filter(F.col("rank") <= many).select("sketch", F.col("key").alias("head"))
 
+    def placed(of: DataFrame) -> DataFrame:
+        named = found.withColumnRenamed("node", "key")
+        return of.join(named, "key", "left").withColumn("component", F.coalesce("component", "key"))
+
     links, found, left = None, None, members
-    for those in (heads(members, 1), heads(members, HEADS), None):
-        those = heads(left, HEADS) if those is None else those
+    for many in (1, HEADS, None):
+        if found is not None:
+            first = placed(heads(members, 1).withColumnRenamed("head", "key")).select("sketch", F.col("component").alias("first"))
+            left = cut_lineage(placed(left).join(first, "sketch").filter("component != first").select(members.columns))
+        those = heads(members, many) if many else heads(left, HEADS)
         pairs = left.join(those, "sketch").filter("key != head").select(F.greatest("head", "key").alias("a"), F.least("head", "key").alias("b"))
         new = _verified(pairs.distinct(), compared)
         links = cut_lineage(new if links is None else links.unionAll(new))
         found = cut_lineage(components(links))
-        named = found.withColumnRenamed("node", "key")
-        first = heads(members, 1).join(named, F.col("head") == F.col("key"), "left").select(
-            "sketch", F.coalesce("component", "head").alias("first"))
-        placed = left.join(named, "key", "left").join(first, "sketch")
-        left = cut_lineage(placed.filter(F.coalesce("component", "key") != F.col("first")).select(members.columns))
+
+    several = placed(members).groupBy("sketch").agg(F.count("*").alias("n"), F.min("component").alias("one"), F.max("component").alias("other"))
+    several = several.filter((F.col("n") > HEADS) & (F.col("one") != F.col("other")))
+    unsettled = placed(members.join(several, "sketch", "left_semi").select("key").distinct())
+    more = cut_lineage(_verified(possible_pairs(compared.join(unsettled, "key")), compared))
+    found = cut_lineage(components(links.unionAll(more)))
 
     least = sketched.groupBy("key").agg(F.min("doc_id").alias("least"))
     joined = least.join(found.withColumnRenamed("node", "key"), "key")

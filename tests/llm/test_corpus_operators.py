@@ -81,6 +81,17 @@ def test_near_duplicates(spark, documents, empty):
     assert near_duplicates.classes(empty).count() == 0
 
 
+def test_near_duplicates_within_one_template(spark):
+    template = [f"t{k}" for k in range(165)]
+    texts = []
+    for k in range(400):  # forms of one template, too different from each other, each with one near duplicate
+        own = [f"o{k}x{i}" for i in range(16)]
+        texts += [" ".join(template + own + [f"p{k}x{side}x{i}" for i in range(19)]) for side in (0, 1)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(frame).collect()}
+    assert found == {k: k - k % 2 for k in range(800)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(12).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {(r["node"], r["component"]) for r in components.components(links).collect()} == {(i, 0) for i in range(13)}
