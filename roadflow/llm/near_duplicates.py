@@ -77,14 +77,14 @@ def _sketch(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int64)))
 
 
-def alignment_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Shingles aligned in both texts' order, divided by all shingles of the two; 0 where it must be under ``least``.
+def alignment_similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """Shingles aligned in both texts' order, divided by all shingles of the two; 0 where it must be under SIMILARITY.
 
-    Texts that reach ``least`` have few enough unaligned shingles that aligned
+    Texts that reach SIMILARITY have few enough unaligned shingles that aligned
     places differ by no more than that number: the band.
     """
     total = len(a) + len(b)
-    needed = least * total / (1 + least)  # aligned / (total - aligned) >= least
+    needed = -(-4 * total // 9)  # the least whole number with aligned / (total - aligned) >= 4 / 5
     if not total or min(len(a), len(b)) < needed:
         return 0.0
     _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)

@@ -103,6 +103,13 @@ def test_alignment_needs_order():
     assert near_duplicates.alignment_similarity(a, np.roll(a, 100)) == 0
 
 
+def test_alignment_at_the_threshold():
+    for k in range(1, 1000):  # 4 k of 5 k shingles are aligned
+        long = np.arange(5 * k, dtype=np.uint64)
+        assert near_duplicates.alignment_similarity(long[: 4 * k], long) == near_duplicates.SIMILARITY
+        assert near_duplicates.alignment_similarity(long[: 4 * k - 1], long) < near_duplicates.SIMILARITY
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
 def test_packing_keeps_all_tokens(documents, empty):
     from tokenizers import Tokenizer
