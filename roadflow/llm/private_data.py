@@ -99,8 +99,9 @@ def revealing_terms(documents: DataFrame) -> DataFrame:
 
     With n texts in all, a term in t of them, a value in v and both close
     together in b, the disclosure is log2((b / t) / (v / n)).  Equal texts
-    count once for b and v, so copies alone do not make a term revealing.
+    count once everywhere, so copies change nothing.
     """
+    documents = documents.dropDuplicates(["text_key"])
     found = documents.filter(F.size("spans") > 0).select("text_key", F.explode(nearby_terms(F.col("text"), F.col("spans"))).alias("t"))
     close = found.select("text_key", "t.*").distinct()
     pairs = close.groupBy("value", "term").agg(F.count_distinct("text_key").alias("both")).filter(F.col("both") >= LEAST_TEXTS)

@@ -227,6 +227,15 @@ def test_private_data(spark, documents, empty):
     assert again.columns == clashing.columns and again.filter("text LIKE '%[EMAIL]%' AND terms = 7").count() == 7
 
 
+def test_copies_change_no_private_spans(spark):
+    # Made-up name and address.
+    texts = [f"{' '.join(words(k, 12))} Zanzibarov wrote me@my.org today" for k in range(6)] + [" ".join(words(k, 9)) for k in range(90)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    copied = table.unionAll(spark.createDataFrame([(texts[0],)] * 200, "text string"))
+    once, again = ({r["text"]: r["spans"] for r in private_data.find_private(t).collect()} for t in (table, copied))
+    assert once == again and "zanzibarov" in {s["value"] for s in again[texts[0]]}
+
+
 def test_archive_round_trip(spark, scratch):
     payloads = [(3, "http://a/ b", "x" * 1000), (1, None, "x" * 1000), (2, "", None), (4, "u", ""), (5, "u", "é" * 333 + "WARC/1.1\r\n\r\n")]
     table = spark.createDataFrame(payloads, "key long, url string, payload string")
