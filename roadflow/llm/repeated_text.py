@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql import Window
 
 from roadflow.llm.suffix_groups import common_prefixes, suffix_array
-from roadflow.llm.words import mixed, prefix_hashes, span_hashes, text_slices
+from roadflow.llm.words import SLICE_BYTES, mixed, prefix_hashes, span_hashes, text_slices
 from roadflow.session import cut_lineage
 
 LENGTH = 200
@@ -62,15 +62,18 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...] | None
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of all texts; a text longer than a slice goes in blocks, each with the windows that start in it."""
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for row, data, ends in text_slices(batch.column(1)):
-            if found := anchors(data, ends):
-                text, first, last, anchor, shared, around = found
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[row + text], pa.int64()), *(pa.array(x, pa.int32()) for x in (first, last, anchor)),
-                    pa.array(shared.view(np.int64)), pa.array(around.view(np.int64)),
-                ], ["doc_id", "first", "last", "anchor", "shared", "around"])
+            for start in range(0, max(1, len(data) - LENGTH + 1), SLICE_BYTES):
+                block = data[start : start + SLICE_BYTES + LENGTH - 1]
+                if found := anchors(block, ends if len(block) == len(data) else np.array([0, len(block)])):
+                    text, first, last, anchor, shared, around = found
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(ids[row + text], pa.int64()), *(pa.array(x + start, pa.int32()) for x in (first, last, anchor)),
+                        pa.array(shared.view(np.int64)), pa.array(around.view(np.int64)),
+                    ], ["doc_id", "first", "last", "anchor", "shared", "around"])
 
 
 def repeated_windows(parts: list[tuple[bytes, int]]) -> list[np.ndarray]:

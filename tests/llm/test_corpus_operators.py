@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,19 @@ def test_repeats_match_brute_force(spark, parts, monkeypatch):
     assert found == dict(enumerate(removed([(t or "").encode() for t in texts])))
 
 
+def test_anchors_of_a_very_long_text():
+    size = (1 << 26) + 5000
+    text = np.random.default_rng(5).integers(97, 123, size, dtype=np.uint8).tobytes().decode()
+    batch = pa.RecordBatch.from_arrays([pa.array([7]), pa.array([text])], ["doc_id", "text"])
+    at = 0
+    for rows in repeated_text._anchor_rows(iter([batch])):
+        first, last, anchor = (rows.column(k).to_numpy() for k in (1, 2, 3))
+        assert first[0] == at and (first[1:] == last[:-1] + 1).all()
+        assert (anchor >= last).all() and (anchor < first + repeated_text.LEADING).all()
+        at = last[-1] + 1
+    assert at == size - repeated_text.LENGTH + 1
+
+
 def test_near_duplicates(spark, documents, empty):
     found = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(documents).collect()}
     assert found[1] == found[2] == found[3] == 1
