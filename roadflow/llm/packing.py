@@ -8,11 +8,9 @@ the slot planned for its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
-import re
-import struct
 import zlib
 from bisect import bisect_left, insort
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,76 +19,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window
 
+from roadflow.llm.token_ids import TextEncoder
 from roadflow.session import cut_lineage
 
 CAPACITY = 1024
 END_ID = 2
 ROWS_PER_RANKING = 500_000
-_KEPT_WORDS = 1_000_000
-# Byte-level BPE tokenizers cut a text at least where these parts end: contractions, runs of letters
-# and digits or of other characters, with a blank before them, and other white space.  Unlike for
-# Python, the separators \x1c to \x1f are no white space for them.
-_PART = re.compile(
-    r"'(?:[smtd]|re|ve|ll)| ?(?:[^\W_]+|(?:[^\w\s]|[_\x1c-\x1f])+)|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 _PIECES = T.ArrayType(T.StructType([
     T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
     T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType()),
 ]))
 
 
-class Encoder(dict):
-    """Byte-level BPE ids of texts, as little-endian unsigned 32-bit integers; holds those of the words seen.
-
-    Such tokenizers cut a text into words first and never merge across them, so
-    each different word is encoded once.  Strings of control tokens are ordinary text.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
-
-    def ids(self, text: str) -> bytes:
-        if len(self) > _KEPT_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, _PART.findall(text)))
-
-
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> Encoder:
-    """One encoder for all tasks of a Python worker, so that its words outlast a task."""
-    return Encoder(path)
-
-
 def pieces(text: str | Column, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> Column:
     """Array of (piece, start, length, ids_crc32): each text's ids and ``end_id``, cut where longer than ``capacity``.
 
     All pieces but the first are full.  Null texts count as empty, which leaves ``end_id`` alone.
     """
-    end = np.array([end_id], "<u4").tobytes()
-
-    def cut(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(tokenizer)
-        rows, ends = [], [0]
-        for text in texts:
-            ids = encoder.ids(text.as_py() or "") + end
-            n = len(ids) // 4
-            stops = range((n - 1) % capacity + 1, n + 1, capacity)
-            start = 0
-            for number, stop in enumerate(stops):
-                rows.append((number, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
-                start = stop
-            ends.append(len(rows))
-        columns = list(zip(*rows)) or [[]] * 4
-        fields = [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
-        return pa.ListArray.from_arrays(
-            pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["piece", "start", "length", "ids_crc32"]))
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = TextEncoder(tokenizer)
+        for texts in batches:
+            rows, counts = [], [0]
+            for ids, ends in encoder.encode(texts):
+                for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
+                    own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
+                    start = 0
+                    for number, stop in enumerate(range((len(own) - 1) % capacity + 1, len(own) + 1, capacity)):
+                        rows.append((number, start, stop - start, zlib.crc32(own[start:stop])))
+                        start = stop
+                    counts.append(len(rows))
+            columns = list(zip(*rows)) or [[]] * 4
+            fields = [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
+            yield pa.ListArray.from_arrays(
+                pa.array(counts, pa.int32()), pa.StructArray.from_arrays(fields, ["piece", "start", "length", "ids_crc32"]))
 
     return F.arrow_udf(cut, _PIECES)(F.col(text) if isinstance(text, str) else text)
 
@@ -138,31 +99,35 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, in
     return runs
 
 
-def pack(cut: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Give every row of ``cut`` (one per piece, with its ``length``) a ``sequence_id`` and ``offset``.
+def ranked(stored: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """Number the pieces of each length from 0 (``_rank``), and count them by length.
 
     A hot length is ranked in several parts: ranks within a part, plus the
     number of pieces in the parts before it.
     """
-    spark = cut.sparkSession
-    stored = cut_lineage(cut)
     parts = max(16, -(-stored.count() // ROWS_PER_RANKING))
     keyed = stored.withColumn("_part", F.pmod(F.xxhash64(*stored.columns), F.lit(parts)))
     sizes = keyed.groupBy("length", "_part").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("_part")) - F.col("count")
     sizes = sizes.select("length", "_part", "count", before.alias("_before"))
     histogram = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}
-    runs = spark.createDataFrame(
+    in_part = F.row_number().over(Window.partitionBy("length", "_part").orderBy(*stored.columns)) - 1
+    numbered = keyed.withColumn("_rank", in_part).join(sizes.drop("count"), ["length", "_part"])
+    return numbered.withColumn("_rank", F.col("_rank") + F.col("_before")), histogram
+
+
+def pack(cut: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """Give every row of ``cut`` (one per piece, with its ``length``) a ``sequence_id`` and ``offset``."""
+    stored = cut_lineage(cut)
+    pieces_by_rank, histogram = ranked(stored)
+    runs = cut.sparkSession.createDataFrame(
         plan(histogram, capacity),
         "_length long, _from long, _many long, _each long, _sequence long, _offset long",
     )
-    in_part = F.row_number().over(Window.partitionBy("length", "_part").orderBy(*stored.columns)) - 1
-    ranked = keyed.withColumn("_rank", in_part).join(sizes.drop("count"), ["length", "_part"])
-    ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("_before"))
     placed = F.col("_rank") - F.col("_from")
     slot = (F.col("length") == F.col("_length")) & (placed >= 0) & (placed < F.col("_many"))
     # The plan has at most a few runs for each pair of lengths, whatever the number of documents.
-    return ranked.join(F.broadcast(runs), slot).select(
+    return pieces_by_rank.join(F.broadcast(runs), slot).select(
         *stored.columns,
         (F.col("_sequence") + F.floor(placed / F.col("_each"))).alias("sequence_id"),
         (F.col("_offset") + placed % F.col("_each") * F.col("length")).alias("offset"),

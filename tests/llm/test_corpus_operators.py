@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadflow.llm import chat, components, decontamination, html_text, near_duplicates, packing, private_data, quality
 from roadflow.llm import repeated_text, toxicity, warc
 from roadflow.llm.suffix_groups import common_prefixes, suffix_array
+from roadflow.llm.token_ids import TextEncoder
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, source string, spans string, length int"  # with names that operators use inside
@@ -148,11 +149,12 @@ def test_packing_keeps_all_tokens(documents, empty):
 def test_encoding_by_parts_equals_whole_texts():
     from tokenizers import Tokenizer
 
-    tokenizer, encoder, rng = Tokenizer.from_file(TOKENIZER), packing.Encoder(TOKENIZER), random.Random(1)
+    tokenizer, encoder, rng = Tokenizer.from_file(TOKENIZER), TextEncoder(TOKENIZER), random.Random(1)
     signs = "ab1²Ⅷé'srevl  \n\t\x1c\x85_.,!…中\u3000\u0301<|\U0001f600"
-    for _ in range(5000):
-        text = "".join(rng.choice(signs) for _ in range(rng.randint(0, 30)))
-        assert encoder.ids(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randint(0, 30))) for _ in range(5000)]
+    (ids, ends), = encoder.encode(pa.array(texts))
+    for text, start, end in zip(texts, ends[:-1], ends[1:]):
+        assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_plan_equals_best_fit_decreasing():
