@@ -9,8 +9,6 @@ failed filters and labels, and any order of the filters follows from these count
 
 from __future__ import annotations
 
-import json
-from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
 
@@ -29,6 +27,7 @@ from roadflow.streaming.live import read_message_stream
 FILTERS = "ABCDE"
 COPY = 16  # the bit of filter E
 BATCHES = 8
+TEXTS_PER_GROUP = 5_000
 LEAST_WORDS = 200
 LEAST_DISTINCT_PERCENT = 50
 MOST_CAPITALS_PERCENT = 3
@@ -83,41 +82,46 @@ def _combine(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows.groupby(["text_key", "kind", "doc_id", *_CLASS], as_index=False).size().rename(columns={"size": "n"})
 
 
-def _retract(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Changes of the counts that new rows of one text cause; the state holds its original's id and counts."""
-    changes: Counter = Counter()
-    least, first = (state.get[0], Counter({tuple(c): n for *c, n in json.loads(state.get[1])})) if state.exists else (None, Counter())
-
-    def copies(rows: Counter) -> None:
-        for (part, failed, *labels), n in rows.items():
-            changes[(part, failed | COPY, *labels)] += n
-
-    for frame in frames:
-        for kind, doc_id, *of, n in frame[["kind", "doc_id", *_CLASS, "n"]].itertuples(index=False, name=None):
-            row = Counter({tuple(of): n})
-            if kind == "other":
-                changes.update(row)
-            elif kind == "copy" or (least is not None and doc_id > least):
-                copies(row)
-            else:
-                if least is not None and doc_id < least:
-                    changes.subtract(first)
-                    copies(first)
-                    first = Counter()
-                least = doc_id
-                first.update(row)
-                changes.update(row)
-    if least is not None:
-        state.update((least, json.dumps([[*of, n] for of, n in first.items()])))
-    yield pd.DataFrame([(*of, n) for of, n in changes.items() if n], columns=[*_CLASS, "n"])
-
-
-def start_audit(documents: DataFrame, labels: DataFrame, counts_folder: str, checkpoint: str) -> StreamingQuery:
+def _retract(_, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Changes of the counts that new rows of some texts cause; the state holds each text's original with its counts."""
+    row = ["text_key", "doc_id", *_CLASS]
+    originals = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else pd.DataFrame(columns=[*row, "n"])
+    changes = []
+
+    def count(rows: pd.DataFrame, sign: int = 1, copy: bool = False) -> None:
+        changes.append(rows[[*_CLASS, "n"]].assign(n=rows["n"] * sign, failed=rows["failed"] | COPY if copy else rows["failed"]))
+
+    for rows in frames:
+        count(rows[rows["kind"] == "other"])
+        count(rows[rows["kind"] == "copy"], copy=True)
+        fresh = rows[rows["kind"] == "first"]
+        if fresh.empty:
+            continue
+        together = pd.concat([originals.assign(fresh=False), fresh[[*row, "n"]].assign(fresh=True)]) if len(originals) else fresh.assign(fresh=True)
+        least = together["doc_id"] == together.groupby("text_key")["doc_id"].transform("min")
+        count(together[least & together["fresh"]])
+        count(together[~least & together["fresh"]], copy=True)
+        replaced = together[~least & ~together["fresh"]]
+        count(replaced, sign=-1)
+        count(replaced, copy=True)
+        originals = together[least].groupby(row, as_index=False)["n"].sum()
+    if len(originals):
+        table = pa.Table.from_pandas(originals, preserve_index=False)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as out:
+            out.write_table(table)
+        state.update((sink.getvalue().to_pybytes(),))
+    yield pd.concat(changes).groupby(_CLASS, as_index=False)["n"].sum()
+
+
+def start_audit(documents: DataFrame, labels: DataFrame, counts_folder: str, checkpoint: str, groups: int = 64) -> StreamingQuery:
     """Process the new files of the stream ``documents`` (doc_id, text, lang) and stop.
 
     Each micro-batch writes its changes of the counts to a folder of its own
     under ``counts_folder``, so a repeated batch replaces them.  Started again
     with the same ``checkpoint``, only files that arrived since are read.
+    Texts are kept in so many ``groups`` by hash, which must not change for a
+    checkpoint; a group is held in memory while its texts are compared.
     """
     spark = documents.sparkSession
     marks = labels.groupBy("doc_id").agg(*(F.max(F.when(F.col(c) == 1, 1).otherwise(0)).alias(c) for c in ("quality", "toxic")))
@@ -127,8 +131,9 @@ def start_audit(documents: DataFrame, labels: DataFrame, counts_folder: str, che
     labelled = judged.join(marks, "doc_id", "left").fillna(0, ["quality", "toxic"])
     combined = labelled.select("text_key", "doc_id", *_CLASS).mapInPandas(
         _combine, f"text_key string, kind string, doc_id long, {_COUNTS}")
-    changes = combined.groupBy("text_key").applyInPandasWithState(
-        _retract, _COUNTS, "doc_id long, original string", "append", "NoTimeout")
+    grouped = combined.withColumn("text_group", F.pmod(F.xxhash64("text_key"), F.lit(groups)))
+    changes = grouped.groupBy("text_group").applyInPandasWithState(
+        _retract, _COUNTS, "originals binary", "append", "NoTimeout")
 
     def store(batch: DataFrame, number: int) -> None:
         batch.groupBy(*_CLASS).agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{counts_folder}/batch={number}")
@@ -176,10 +181,11 @@ def report(counts: DataFrame) -> DataFrame:
 def filter_interactions(spark, folder: str, batches: int = BATCHES) -> DataFrame:
     """Audit the five filters over all documents, read in about ``batches`` micro-batches of whole files."""
     path = f"{folder}/documents.parquet"
-    files = len(spark.read.parquet(path).inputFiles())
+    stored = spark.read.parquet(path)
+    files, groups = len(stored.inputFiles()), 1 + stored.count() // TEXTS_PER_GROUP
     documents = read_message_stream(spark, path, max(1, -(-files // batches)))
     scratch = new_scratch(spark)
-    query = start_audit(documents, spark.read.parquet(f"{folder}/labels.parquet"), f"{scratch}/counts", f"{scratch}/progress")
+    query = start_audit(documents, spark.read.parquet(f"{folder}/labels.parquet"), f"{scratch}/counts", f"{scratch}/progress", groups)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -148,7 +148,8 @@ def pack_texts(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, e
 
     # Only texts with a piece that was cut are tokenised again, each of them once.
     unknown = located.filter("ids_crc32 IS NULL").drop("ids_crc32")
-    ranges = unknown.groupBy("text_key").agg(F.collect_set(F.struct("start", "length")).alias("ranges"))
+    # Stored, so that Spark knows their size and moves the texts only where the ranges are too many to broadcast.
+    ranges = cut_lineage(unknown.groupBy("text_key").agg(F.collect_set(F.struct("start", "length")).alias("ranges")))
     again = texts.join(ranges, "text_key").groupBy("text_key").agg(F.first("text").alias("text"), F.first("ranges").alias("ranges"))
     known = again.select("text_key", F.inline(_range_digests(tokenizer, end_id)("text", "ranges")))
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]

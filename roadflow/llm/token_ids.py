@@ -1,7 +1,7 @@
 """Token ids of whole text columns; each different word is tokenised once per task.
 
 Texts are cut where tokenizers of words always cut too: before a blank that
-starts a word, and between an ASCII letter and a sign.  The ids of the parts
+starts a word, between an ASCII letter and a sign, and after a single line end.  The ids of the parts
 joined together are therefore those of the whole text.
 """
 
@@ -19,10 +19,14 @@ from roadflow.llm.words import text_slices
 
 KEPT_IDS = 4_000_000
 SLICE_BYTES = 1 << 22
+ENCODED_TOGETHER = 4096
 # Bytes that begin no white space: ASCII signs, and UTF-8 lead bytes but those of U+0085, U+00A0 and the wide blanks.
 _BEGINS_WORD = np.array([32 < b < 127 or (b >= 0xC3 and b not in (0xE1, 0xE2, 0xE3)) for b in range(256)])
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 _SIGN = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
+_VISIBLE = _LETTER | _SIGN
+# Letters that tokenizers turn into other ones by themselves, whatever stands around them.
+_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïñòóôõöøùúûüýабвгдежзийклмнопрстуфхцчшщъыьэюяё"
 
 
 def gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -45,18 +49,37 @@ class TextEncoder:
             self._begins[control.content.encode()[0]] = self._sign[signs] = False  # control tokens stay whole
         self._before = self._sign.copy()
         self._before[ord("'")] = False  # it can start a word, as in 's
+        # What the model reads for each letter, and for a blank before a word.
+        self._forms = str.maketrans({c: self._form(c) for c in _LETTERS} | {" ": self._form(" a").removesuffix(self._form("a"))})
         self._forget()
 
+    def _form(self, word: str) -> str:
+        normalizer = self._tokenizer.normalizer
+        (form, _), = self._tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(word) if normalizer else word)
+        return form
+
     def _forget(self) -> None:
         self._parts = pa.array([], pa.large_string())
         self._starts, self._sizes, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _learn(self, parts: pa.Array) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(parts.to_pylist(), add_special_tokens=False)]
-        self._parts = pa.concat_arrays([self._parts, parts])
+    def _learn(self, parts: pa.Array) -> np.ndarray:
+        """Tokenise new parts; their rows among the known ones."""
+        plain = pc.match_substring_regex(parts, f"^ ?[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        words = [w.translate(self._forms) for w in parts.filter(plain).to_pylist()]
+        tokenize = self._tokenizer.model.tokenize
+        known = {w: [t.id for t in tokenize(w)] for w in set(words)}
+        found = [known[w] for w in words]
+        others = parts.filter(~plain)
+        for at in range(0, len(others), ENCODED_TOGETHER):
+            some = others[at : at + ENCODED_TOGETHER].to_pylist()
+            found += [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        rows = np.empty(len(parts), np.int64)
+        rows[np.argsort(~plain, kind="stable")] = np.arange(len(self._sizes), len(self._sizes) + len(parts))
+        self._parts = pa.concat_arrays([self._parts, parts.filter(plain), others])
         self._sizes = np.append(self._sizes, np.fromiter(map(len, found), np.int64, len(found)))
         self._starts = np.cumsum(self._sizes) - self._sizes
         self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(found), np.uint32))
+        return rows
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, ends) of some texts at a time, in order: text ``i`` of them has ``ids[ends[i]:ends[i + 1]]``.  Null texts have none."""
@@ -65,16 +88,19 @@ class TextEncoder:
             before, at = data[:-1], data[1:]
             cut[: len(at)] = (before == 32) & self._begins[at]
             cut[1 : len(at) + 1] |= (_LETTER[before] & self._sign[at]) | (self._before[before] & _LETTER[at])
+            cut[2 : len(at) + 1] |= _VISIBLE[data[:-2]] & (before[1:] == 10) & _LETTER[at[1:]]
             cut[ends] = True
             starts = np.flatnonzero(cut)
             parts = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
             coded = parts.dictionary_encode()
             if len(self._ids) > KEPT_IDS:
                 self._forget()
-            new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, self._parts)))
-            if len(new):
-                self._learn(new)
-            rows = pc.index_in(coded.dictionary, self._parts).to_numpy()[coded.indices.to_numpy()]
+            known = pc.index_in(coded.dictionary, self._parts)
+            new = known.is_null().to_numpy(zero_copy_only=False)
+            rows = known.fill_null(0).to_numpy().astype(np.int64)
+            if new.any():
+                rows[new] = self._learn(coded.dictionary.filter(new))
+            rows = rows[coded.indices.to_numpy()]
             sizes = self._sizes[rows]
             reached = np.concatenate([[0], np.cumsum(sizes)])
             yield gathered(self._ids, self._starts[rows], sizes), reached[np.searchsorted(starts, ends)]
