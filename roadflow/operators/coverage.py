@@ -15,14 +15,19 @@ from roadflow.functions.slots import array_total
 _DETECTOR = [S.SITE, S.DETECTOR]
 
 
-def slot_counts(loaded: DataFrame) -> DataFrame:
-    """One row per detector and Date with ``counts``: its slots' counts, without the missing ones."""
+def slot_values(loaded: DataFrame) -> DataFrame:
+    """One row per detector and Date with ``counts``: the count of each slot, NULL where it is missing."""
     staged = loaded.select(*_DETECTOR, "Date", F.col("readings").alias("_r"))
     best = [F.max(F.when(F.col("_r")[i] >= 0, F.col("_r")[i])).alias(f"_s{i}") for i in range(S.SLOTS)]
-    counts = F.array_compact(F.array(*[F.col(f"_s{i}") for i in range(S.SLOTS)]))
+    counts = F.array(*[F.col(f"_s{i}") for i in range(S.SLOTS)])
     return staged.groupBy(*_DETECTOR, "Date").agg(*best).select(*_DETECTOR, "Date", counts.alias("counts"))
 
 
+def slot_counts(loaded: DataFrame) -> DataFrame:
+    """One row per detector and Date with ``counts``: its slots' counts, without the missing ones."""
+    return slot_values(loaded).withColumn("counts", F.array_compact("counts"))
+
+
 def average_daily_traffic(loaded: DataFrame) -> DataFrame:
     """Average daily traffic per detector and month, each day of the week weighing the same.
 

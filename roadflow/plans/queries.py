@@ -17,12 +17,15 @@ from roadflow.operators import (
     coverage,
     detectors,
     insights,
+    levels,
     loading,
     marts,
     models,
     regions,
     register,
+    site_days,
     sketches,
+    spread,
     star,
     wide,
 )
@@ -247,6 +250,24 @@ def detector_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     return capacity.detector_utilisation(loaded(spark, folder), tables.detector_capacity(spark, folder))
 
 
+def detector_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return levels.detector_levels(loaded(spark, folder))
+
+
+# Sites -------------------------------------------------------------------------------
+
+def site_design_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return site_days.site_design_hour(loaded(spark, folder))
+
+
+def similar_days(spark: SparkSession, folder: str) -> DataFrame:
+    return site_days.similar_days(loaded(spark, folder))
+
+
+def congestion_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return spread.congestion_spread(_detector_slots(spark, folder))
+
+
 # Sketches -----------------------------------------------------------------------------
 
 def approx_distinct_detectors(spark: SparkSession, folder: str) -> DataFrame:

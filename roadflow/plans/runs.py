@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow import schema as S
-from roadflow.plans import checks, stages
+from roadflow.plans import checks, stages, zorder
 from roadflow.plans.store import TableStore
 from roadflow.session import new_scratch
 from roadflow.sources import changing_files, tables
@@ -113,6 +113,15 @@ def fact_layout_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     return stages.read_fact(store)
 
 
+def zorder_fact(spark: SparkSession, folder: str, least_files: int = 128) -> DataFrame:
+    """Star schema, then the fact rewritten in Z-order; how many files a read by one site, slot or date opens."""
+    store = new_store(spark)
+    stages.ingest(store, tables.detector_counts(spark, folder))
+    stages.build_star(store)
+    zorder.rewrite_fact(store, least_files=least_files)
+    return zorder.files_to_open(store.read(S.FACT_TABLE))
+
+
 def reset_layer(spark: SparkSession, folder: str, layer: str = "marts") -> DataFrame:
     """Full build, then drop one layer; which tables existed before the reset."""
     store = _rebuilt(spark, folder)

@@ -62,12 +62,12 @@ def ingest(store: TableStore, counts: DataFrame) -> dict:
     last = F.max(F.struct(S.ARRIVED_AT, "row_count")).alias("last")
     pool = cut_lineage(pool.groupBy("folder", "Date", S.SOURCE_FILE).agg(last).select("folder", "Date", S.SOURCE_FILE, "last.*"))
     latest = Window.partitionBy("folder", "Date").orderBy(F.col(S.ARRIVED_AT).desc(), F.col(S.SOURCE_FILE).desc())
-    winners = cut_lineage(
-        pool.withColumn("_rn", F.row_number().over(latest))
-        .filter(F.col("_rn") == 1)
-        .join(candidates.select(S.SOURCE_FILE, "Date").distinct(), [S.SOURCE_FILE, "Date"], "left_semi")
-        .select(S.SOURCE_FILE, "Date", "folder")
-    )
+    best = pool.withColumn("_rn", F.row_number().over(latest)).filter(F.col("_rn") == 1)
+    # A file name that was delivered again later keeps the later delivery's rows.
+    here = candidates.select(*(F.col(c).alias(f"_{c}") for c in (S.SOURCE_FILE, "Date", S.ARRIVED_AT))).distinct()
+    same = (F.col(S.SOURCE_FILE) == F.col(f"_{S.SOURCE_FILE}")) & (F.col("Date") == F.col("_Date"))
+    same = same & F.col(S.ARRIVED_AT).eqNullSafe(F.col(f"_{S.ARRIVED_AT}"))
+    winners = cut_lineage(best.join(here, same, "left_semi").select(S.SOURCE_FILE, "Date", "folder"))
     replaced = [(r["folder"], r["Date"]) for r in winners.select("folder", "Date").collect()]
     if replaced or not store.exists(S.RAW_TABLE):
         # With no winner this only creates the (empty) raw table on first use.
@@ -127,6 +127,8 @@ def build_star(store: TableStore, dates: Sequence[dt.date] | None = None, regist
     if dates is None:
         store.write(S.FACT_TABLE, fact, ("Date",))
     elif dates:
+        if not store.is_partitioned(S.FACT_TABLE, "Date"):  # as in a Z-ordered layout
+            store.write(S.FACT_TABLE, read_fact(store), ("Date",))
         store.replace_partitions(S.FACT_TABLE, fact, "Date", dates)
     dims = star.dimensions(raw)
     if register is not None:
@@ -137,10 +139,12 @@ def build_star(store: TableStore, dates: Sequence[dt.date] | None = None, regist
 
 # Marts layer --------------------------------------------------------------------------
 
-def mart_partitions(store: TableStore, bytes_each: int = BYTES_PER_TASK) -> int:
-    """Partitions for the shuffle of the fact: more for a larger fact, at least the session's number."""
+def mart_partitions(store: TableStore, dates: Sequence[dt.date] | None = None, bytes_each: int = BYTES_PER_TASK) -> int:
+    """Partitions for the shuffle of the fact's rows of ``dates``: more for more bytes, at least the session's number."""
     least = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(least, -(-store.bytes_of(S.FACT_TABLE) // bytes_each))
+    by_date = dates is not None and store.is_partitioned(S.FACT_TABLE, "Date")
+    size = store.bytes_of(S.FACT_TABLE, "Date", dates) if by_date else store.bytes_of(S.FACT_TABLE)
+    return max(least, -(-size // bytes_each))
 
 
 def build_marts(store: TableStore, dates: Sequence[dt.date] | None = None, bands=S.CONGESTION_BANDS) -> None:
@@ -157,7 +161,7 @@ def build_marts(store: TableStore, dates: Sequence[dt.date] | None = None, bands
     # combining saves little; range-partitioning on (Date, site, detector)
     # instead satisfies the aggregation's clustering with the one shuffle,
     # balances by sampling, and lets each task write only a few date folders.
-    n = mart_partitions(store)
+    n = mart_partitions(store, dates)
     detector = marts.detector_volume(fact.repartitionByRange(n, "Date", S.SITE, S.DETECTOR))
     names = dict(zip(("region", "detector", "monthly", "flags"), S.MART_TABLES))
     if dates is None:

@@ -206,9 +206,17 @@ class TableStore:
                 self._fs.delete(self._Path(f"{path}/{column}={text}"), True)
         self._show(name)
 
-    def bytes_of(self, name: str) -> int:
-        """Stored size of a table's current version."""
-        return self._fs.getContentSummary(self._Path(self.current_path(name))).getLength()
+    def is_partitioned(self, name: str, column: str) -> bool:
+        """Whether the current version has folders by ``column``; true for a table without rows or files."""
+        path = self.current_path(name)
+        found = [s.getPath().getName() for s in self._fs.listStatus(self._Path(path))] if path else []
+        return any(f.startswith(f"{column}=") for f in found) or not any(f.endswith(".parquet") for f in found)
+
+    def bytes_of(self, name: str, column: str | None = None, values: Sequence = ()) -> int:
+        """Stored size of a table's current version, or of its partitions ``column=v`` for ``v`` in ``values``."""
+        path = self.current_path(name)
+        folders = [path] if column is None else [f"{path}/{column}={v}" for v in values]
+        return sum(self._fs.getContentSummary(self._Path(f)).getLength() for f in folders if self._exists(f))
 
     def append(self, name: str, df: DataFrame) -> str:
         """Append rows to a small log table (created on first use)."""
