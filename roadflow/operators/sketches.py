@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow import schema as S
+from roadflow.functions.regions import region_key
 from roadflow.functions.slots import clamp
 from roadflow.operators.wide import group_totals
 from roadflow.session import cut_lineage
 
 PERCENTILES = (0.5, 0.9, 0.99)
+SKETCH_PRECISION = 14  # 2 ** 14 registers: a standard error of about 0.8 %
 
 
 def _volumes(loaded: DataFrame, *keys) -> DataFrame:
@@ -81,3 +83,26 @@ def approx_top_sites(loaded: DataFrame, min_share: float = 0.01) -> DataFrame:
     return per_site.select(S.SITE, share.alias("share_estimate")).filter(
         F.col("share_estimate") >= F.lit(min_share - 1e-12)
     )
+
+
+def daily_detector_sketches(loaded: DataFrame, precision: int = SKETCH_PRECISION) -> DataFrame:
+    """One mergeable sketch (``detectors``) of the reporting detectors per region key and Date."""
+    detector = F.xxhash64(S.SITE, S.DETECTOR)
+    return loaded.groupBy(region_key(S.REGION).alias("region_key"), "Date").agg(
+        F.hll_sketch_agg(detector, F.lit(precision)).alias("detectors"))
+
+
+def distinct_detectors_any_range(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct detectors for every range between two Dates of a region key, from its daily sketches alone.
+
+    Every first date meets the later dates of its region key, and a running
+    union of their sketches gives all its ranges in one pass.
+    """
+    key = F.coalesce(F.concat(F.lit("="), "region_key"), F.lit(""))  # NULL is a region of its own
+    keyed = sketches.withColumn("key", key)
+    starts = keyed.select("key", F.col("Date").alias("from_date"))
+    ranges = starts.join(keyed, "key").filter("Date >= from_date")
+    upto = Window.partitionBy("key", "from_date").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
+    return ranges.select(
+        "region_key", "from_date", F.col("Date").alias("to_date"),
+        F.hll_sketch_estimate(F.hll_union_agg("detectors").over(upto)).cast("bigint").alias("distinct_detectors"))

@@ -16,6 +16,7 @@ from roadflow.operators import (
     capacity,
     coverage,
     detectors,
+    filling,
     insights,
     levels,
     loading,
@@ -254,6 +255,10 @@ def detector_levels(spark: SparkSession, folder: str) -> DataFrame:
     return levels.detector_levels(loaded(spark, folder))
 
 
+def fill_missing_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return filling.fill_missing_readings(loaded(spark, folder))
+
+
 # Sites -------------------------------------------------------------------------------
 
 def site_design_hour(spark: SparkSession, folder: str) -> DataFrame:

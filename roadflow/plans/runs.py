@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow import schema as S
+from roadflow.operators import loading, sketches
 from roadflow.plans import checks, stages, zorder
 from roadflow.plans.store import TableStore
 from roadflow.session import new_scratch
 from roadflow.sources import changing_files, tables
 
+DETECTOR_SKETCHES = "region_detector_sketches"
 DEFAULT_REFRESH_CUTOFF = dt.datetime(2025, 2, 1)
 DEFAULT_BACKFILL = (dt.date(2024, 12, 1), dt.date(2024, 12, 31))
 
@@ -122,6 +124,13 @@ def zorder_fact(spark: SparkSession, folder: str, least_files: int = 128) -> Dat
     return zorder.files_to_open(store.read(S.FACT_TABLE))
 
 
+def distinct_detectors_any_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one sketch of the reporting detectors per region and date, then answer every range of dates from them."""
+    store = new_store(spark)
+    store.write(DETECTOR_SKETCHES, sketches.daily_detector_sketches(loading.loaded_rows(tables.detector_counts(spark, folder))))
+    return sketches.distinct_detectors_any_range(store.read(DETECTOR_SKETCHES))
+
+
 def reset_layer(spark: SparkSession, folder: str, layer: str = "marts") -> DataFrame:
     """Full build, then drop one layer; which tables existed before the reset."""
     store = _rebuilt(spark, folder)

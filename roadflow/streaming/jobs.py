@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadflow.operators import reconcile
 from roadflow.plans.runs import new_store
 from roadflow.sources import tables
-from roadflow.streaming import live
+from roadflow.streaming import episodes, lanes, live, resends
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +53,25 @@ def stream_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return live.read_alerts(store)
 
 
+def stream_congestion_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    store = new_store(spark)
+    _run(episodes.start_congestion_episodes(_messages(spark, folder), store, os.path.join(store.root, "_checkpoints", "episodes")))
+    return episodes.read_episodes(store)
+
+
+def stream_lane_volume(spark: SparkSession, folder: str) -> DataFrame:
+    store = new_store(spark)
+    register = live.read_message_stream(spark, tables.table_path(folder, tables.REGISTER))
+    _run(lanes.start_lane_volume(_messages(spark, folder), register, store, os.path.join(store.root, "_checkpoints", "lanes")))
+    return lanes.read_lane_volume(store)
+
+
+def stream_resend_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    store = new_store(spark)
+    _run(resends.start_arrivals(_messages(spark, folder), store, os.path.join(store.root, "_checkpoints", "arrivals")))
+    return resends.resend_bursts(store.read(resends.ARRIVALS))
+
+
 def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark)
     _run(live.start_late_quarantine(_messages(spark, folder), store, os.path.join(store.root, "_checkpoints", "late")))
