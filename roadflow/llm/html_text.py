@@ -20,9 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadflow.session import cut_lineage
+
 LEAST_PAGES = 10
 LEAST_IMPORTANCE = 0.1
 HOST_PARTS = 64
+PART_PAGES = 10_000
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)",
@@ -44,16 +47,42 @@ _NO_TEXT_NAMES = {
     "notices", "popup", "promo", "promotion", "related", "replies", "reply", "share", "sharing", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget", "contentinfo", "complementary", "search",
 }
+# Words that say where or how large a part is, but not what: "site-header" is a header, "has-header" and "search-term" are not.
+_PLACE_NAMES = {
+    "area", "bar", "block", "bottom", "box", "container", "content", "desktop", "fixed", "global", "inner", "left", "list", "main", "mobile",
+    "outer", "page", "primary", "right", "secondary", "section", "site", "slot", "sticky", "top", "wrapper",
+}
 _CLOSED_BY_BLOCK = {"p"}
 _CLOSED_BY_SAME = {"li", "dt", "dd", "tr", "td", "th", "option"}
 
 
+def _names_noise(names: str, inside_article: bool) -> bool:
+    """Whether a class, id or role as a whole names a part that is no text.  An article's own header holds its title."""
+    for name in names.split():
+        parts = {p for p in re.split(r"[-_0-9]+", name) if p}
+        noise = parts & _NO_TEXT_NAMES - ({"header"} if inside_article else set())
+        if noise and parts <= noise | _PLACE_NAMES:
+            return True
+    return False
+
+
+def _end_of(page: str, tag: str, at: int) -> int:
+    """Where the element ``tag`` that is open at ``at`` ends, elements of the same name inside it counted."""
+    depth = 1
+    for match in re.compile(rf"<(/?){re.escape(tag)}\b[^>]*>", re.I).finditer(page, at):
+        depth += -1 if match.group(1) else 1
+        if not depth:
+            return match.end()
+    return at
+
+
 @dataclass
 class _Element:
     tag: str
     place: int
     inline: bool
     noise: bool
+    noise_tag: bool
     article: bool
     first_block: int
     children: list[str] = field(default_factory=list)
@@ -67,7 +96,8 @@ def blocks(page: str, removed: frozenset[int] = frozenset()) -> tuple[list[tuple
     """
     found: list[tuple[str, bool]] = []
     nodes: list[tuple[int, int, int]] = []
-    stack = [_Element("", 0, False, False, False, 0)]
+    stack = [_Element("", 0, False, False, False, False, 0)]
+    articles = 0
     text: list[str] = []
 
     def flush() -> None:
@@ -119,18 +149,17 @@ def blocks(page: str, removed: frozenset[int] = frozenset()) -> tuple[list[tuple
             continue
         names = " ".join(x.strip("\"'") for x in _NAMES.findall(more)).lower() if more else ""
         place = top.place if inline else zlib.crc32(f"{tag}.{names}".encode("utf-8", "replace"), top.place)
-        noise = top.noise or tag in _NO_TEXT or bool(names and _NO_TEXT_NAMES & set(re.split(r"[^a-z]+", names)))
-        noise = noise or (not inline and place in removed)
+        noise_tag = top.noise_tag or (tag in _NO_TEXT and not (tag == "header" and top.article))
+        if tag in ("html", "body") or (tag in ("article", "main") and not articles):
+            noise = noise_tag  # whatever the names of it and of what it lies in; later articles can be comments
+        else:
+            noise = top.noise or noise_tag or _names_noise(names, top.article) or (not inline and place in removed)
+        articles += tag == "article"
         if noise and not top.noise and inline:  # a label or icon inside a block: what came before it is text
-            kept = text[:]
-            stack.append(_Element(tag, place, inline, True, top.article, len(found)))
-            close_at = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = close_at.end() if close_at else at
-            stack.pop()
-            text[:] = kept
+            at = _end_of(page, tag, at)
             continue
         article = top.article or tag in ("article", "main") or "main" in names.split()
-        stack.append(_Element(tag, place, inline, noise, article, len(found)))
+        stack.append(_Element(tag, place, inline, noise, noise_tag, article, len(found)))
         if tag in _RAW:
             ending = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = ending.start() if ending else len(page)
@@ -191,18 +220,25 @@ def template_places(pages: DataFrame, least_pages: int = LEAST_PAGES, least_impo
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """Add ``text`` to pages (url, html); null pages have none, and pages without a url form one host.
+    """Add ``text`` to pages (url, html), or replace it; null pages have none, and pages without a url form one host.
 
-    The pages of a host meet its templates in HOST_PARTS parts, so that a large host is spread over tasks.
+    Templates are stored first, so that Spark knows their size and sends small
+    ones to all pages.  Where they are many, the pages of a host meet them in
+    HOST_PARTS parts, or in more where the host has more than PART_PAGES pages for each.
     """
-    part = F.pmod(F.xxhash64(*(c for c, kind in pages.dtypes if "map<" not in kind and kind != "variant")), F.lit(HOST_PARTS))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://([^/?#]+)", 1))
-    pages = pages.withColumn("host", host)
-    templates = template_places(pages).withColumnRenamed("host", "_host")
-    templates = templates.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    joined = pages.join(templates, (F.col("host") == F.col("_host")) & (part == F.col("_part")), "left")
-    text = F.arrow_udf(_texts, T.StringType())(F.col("html"), F.col("places"))
-    return joined.withColumn("text", text).drop("host", "_host", "_part", "places")
+    values = F.xxhash64(*(c for c, kind in pages.dtypes if "map<" not in kind and kind != "variant"))
+    held = pages.select(F.struct(*pages.columns).alias("page"), host.alias("host"), values.alias("values"), "html")  # so that no name clashes
+    large = held.groupBy("host").count().filter(F.col("count") > HOST_PARTS * PART_PAGES)
+    large = cut_lineage(large.select("host", F.ceil(F.col("count") / PART_PAGES).alias("parts")))
+    parts = F.coalesce("parts", F.lit(HOST_PARTS))
+    # A large host takes up 640,000 pages, so there are few.
+    held = held.join(F.broadcast(large), "host", "left").withColumn("part", F.pmod("values", parts))
+    templates = cut_lineage(template_places(held)).join(F.broadcast(large), "host", "left").select(
+        F.col("host").alias("_host"), "places", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("_part"))
+    joined = held.join(templates, (F.col("host") == F.col("_host")) & (F.col("part") == F.col("_part")), "left")
+    text = F.arrow_udf(_texts, T.StringType())(F.col("html"), F.col("places")).alias("text")
+    return joined.select(*(F.col("page")[c].alias(c) for c in pages.columns if c != "text"), text)
 
 
 def page_texts(spark, folder: str) -> DataFrame:

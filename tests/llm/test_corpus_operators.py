@@ -285,6 +285,25 @@ def test_page_text(spark):
     assert [found[i] for i in (1, 2, 3, 4, 12)] == ["A & B\n\none two three\n\nOnly here 1", "", "plain", "", "text 2"]
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<body class="no-sidebar"><article class="post has-header"><p>all <span class="search-term">words</span></p></article></body>', "all words"),
+    ('<article><p>one<span class="ad"><span>Buy</span> now</span> two</p></article>', "one two"),
+    ("<header>site</header><article><header><h1>Title</h1></header><p>text</p></article>", "Title\n\ntext"),
+    ('<div class="widget"><main><p>text</p><div class="site-footer">f</div></main></div><div class="ad-slot">ad</div>', "text"),
+    ('<article><p>text</p></article><section class="comments"><article class="comment"><p>reply</p></article></section>', "text"),
+    ('<div class="menu">m</div><p>plain</p><div id="cookie-banner">c</div>' + "<b>" * 3, "plain"),
+])
+def test_articles_of_ordinary_markup(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_page_columns_stay(spark):
+    table = spark.createDataFrame([("http://h/", "<p>x</p>", "a", "b", "c")], "url string, html string, host string, places string, page string")
+    assert html_text.extract_text(table).first().asDict() == {
+        "url": "http://h/", "html": "<p>x</p>", "host": "a", "places": "b", "page": "c", "text": "x"}
+    assert html_text.extract_text(table.limit(0)).count() == 0
+
+
 def test_copies_of_a_page_are_no_template(spark):
     page = "<html><body><article><p>{}</p></article></body></html>"
     rows = [(k, "http://h/a", page.format("copied")) for k in range(200)]
