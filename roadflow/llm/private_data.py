@@ -1,9 +1,9 @@
 """Find and remove personal data, and terms that give a protected value away, in DataFrame functions only.
 
 Patterns find the base spans: email addresses, IP addresses, card and phone
-numbers.  A term close to such a value can identify it as well: where the
-corpus shows that a term seldom occurs without one certain value, the term's
-disclosure (in bits) is high and it is removed next to that value.
+numbers.  A term can identify such a value, or its mail domain or network, as
+well: where the corpus shows that a term seldom occurs without it, the term's
+disclosure (in bits) is high and it is removed wherever it occurs.
 """
 
 from __future__ import annotations
@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.operators.joins import broadcast_if_small
+from roadflow.session import cut_lineage
+
 NAME = "A-Za-z0-9._%+-"
 # The look-behinds keep a long run of name characters or digits from being tried again at each character.
 PATTERNS = {
@@ -21,9 +24,9 @@ PATTERNS = {
 }
 GUARDS = {"email": "@", "phone": "+"}
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-TERM = r"(?<=[^\p{L}])\p{L}{4,}(?=[^\p{L}])"
-CONTEXT_CHARS = 60
-LEAST_TEXTS = 3
+TERM = r"(?<![\p{L}\p{N}])[\p{L}\p{N}]++"
+LEAST_CONTEXTS = 5
+LEAST_CONTEXT_SHARE = 0.5
 LEAST_SHARE = 0.5
 LEAST_BITS = 3.0
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
@@ -77,61 +80,78 @@ def base_spans(text: Column) -> Column:
     return F.concat(*(of(kind, pattern) for kind, pattern in PATTERNS.items()))
 
 
-def nearby_terms(text: Column, spans: Column) -> Column:
-    """(value, term, start, end) of the terms within CONTEXT_CHARS around each base span."""
-    def around(span: Column) -> Column:
-        first = F.greatest(F.lit(0), span["start"] - CONTEXT_CHARS)
-
-        def terms(part: Column, shift: Column) -> Column:
-            return F.transform(located(part, TERM, "term"), lambda t: F.struct(
-                F.xxhash64(span["value"]).alias("value"), F.lower(t["value"]).alias("term"),
-                (t["start"] + shift).alias("start"), (t["end"] + shift).alias("end")))
-
-        before = F.substr(text, first + 1, span["start"] - first)
-        after = F.substr(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
-        return F.concat(terms(before, first), terms(after, span["end"]))
+def entities(spans: Column) -> Column:
+    """What the base spans of a text protect: each value, and the mail domain, network, card issuer or phone area it belongs to."""
+    def of(span: Column) -> Column:
+        value, digits = F.lower(span["value"]), F.regexp_replace(span["value"], "[^0-9]", "")
+        wider = F.when(span["kind"] == "email", F.regexp_extract(value, "@(.*)$", 1)).when(
+            span["kind"] == "ip", F.substring_index(value, ".", 2)).otherwise(F.substring(digits, 1, 6))
+        return F.transform(F.array(value, wider), lambda v: F.concat_ws(":", span["kind"], v))
 
-    return F.flatten(F.transform(spans, around))
+    return F.array_distinct(F.flatten(F.transform(spans, of)))
 
 
 def revealing_terms(documents: DataFrame) -> DataFrame:
-    """Spans of the terms that disclose a value close to them: (text_key, terms).
-
-    With n texts in all, a term in t of them, a value in v and both close
-    together in b, the disclosure is log2((b / t) / (v / n)).  Equal texts
-    count once everywhere, so copies change nothing.
+    """The terms that disclose a protected entity, in each text that holds them: (text_key, terms).
+
+    With n texts in all, a term in t of them, an entity in v and both together
+    in b, the disclosure is log2((b / t) / (v / n)).  Whole texts count, and
+    equal ones count once.  A term must also have different neighbours in
+    LEAST_CONTEXTS places and in LEAST_CONTEXT_SHARE of the texts, so near
+    copies of one text prove nothing.
+    Terms are dropped as early as a bound shows that they can't reach
+    LEAST_SHARE, so only few meet the entities.
     """
-    documents = documents.dropDuplicates(["text_key"])
-    found = documents.filter(F.size("spans") > 0).select("text_key", F.explode(nearby_terms(F.col("text"), F.col("spans"))).alias("t"))
-    close = found.select("text_key", "t.*").distinct()
-    pairs = close.groupBy("value", "term").agg(F.count_distinct("text_key").alias("both")).filter(F.col("both") >= LEAST_TEXTS)
-    values = close.groupBy("value").agg(F.count_distinct("text_key").alias("with_value"))
-    terms = pairs.select("term").distinct()
-    words = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    uses = words.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
-    share = F.col("both") / F.greatest("with_term", "both")
-    bits = F.log2(share * documents.count() / F.col("with_value"))
-    flagged = pairs.join(uses, "term").join(values, "value").filter((share >= LEAST_SHARE) & (bits >= LEAST_BITS))
-    span = F.struct(F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value"))
-    return close.join(flagged.select("value", "term"), ["value", "term"]).groupBy("text_key").agg(
-        F.sort_array(F.collect_set(span)).cast(_SPANS).alias("terms"))
+    outside = without_spans(F.col("text"), F.col("spans"), lambda span: F.lit(" "))
+    words = F.split(F.lower(outside), r"[^\p{L}\p{N}]+")
+    hashes = F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+    texts = cut_lineage(documents.select("text_key", hashes.alias("hashes")).dropDuplicates(["text_key"]))
+    holders = documents.filter(F.size("spans") > 0).dropDuplicates(["text_key"])
+    holders = cut_lineage(holders.select("text_key", entities(F.col("spans")).alias("entities"), words.alias("words")))
+
+    neighbours = F.xxhash64(F.get("words", F.col("place") - 1), F.get("words", F.col("place") + 1))
+    placed = holders.select("text_key", "entities", "words", F.posexplode("words").alias("place", "term")).select(
+        "text_key", "entities", "term", neighbours.alias("context")).filter("term != ''")
+    contexts = F.count_distinct("context")
+    recurring = placed.groupBy("term").agg(contexts.alias("contexts"), F.count_distinct("text_key").alias("with_any"))
+    recurring = cut_lineage(recurring.filter(F.col("contexts") >= LEAST_CONTEXTS).select(F.xxhash64("term").alias("hash"), "term", "with_any"))
+    uses = texts.select(F.explode("hashes").alias("hash")).join(broadcast_if_small(recurring.select("hash")), "hash", "left_semi")
+    uses = uses.groupBy("hash").agg(F.count("*").alias("with_term"))
+    likely = cut_lineage(recurring.join(uses, "hash").filter(F.col("with_any") >= LEAST_SHARE * F.col("with_term")))
+
+    values = holders.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("with_value"))
+    pairs = placed.join(likely, "term").select("text_key", "context", "term", "hash", "with_term", F.explode("entities").alias("entity"))
+    pairs = pairs.groupBy("entity", "term", "hash", "with_term").agg(contexts.alias("contexts"), F.count_distinct("text_key").alias("both"))
+    share = F.col("both") / F.col("with_term")
+    bits = F.log2(share * texts.count() / F.col("with_value"))
+    several = F.col("contexts") >= F.greatest(F.lit(LEAST_CONTEXTS), LEAST_CONTEXT_SHARE * F.col("both"))
+    flagged = pairs.filter(several).join(values, "entity").filter((share >= LEAST_SHARE) & (bits >= LEAST_BITS))
+    flagged = cut_lineage(flagged.select("hash", "term").distinct())
+    return texts.select("text_key", F.explode("hashes").alias("hash")).join(flagged, "hash").groupBy("text_key").agg(
+        F.collect_set("term").alias("terms"))
 
 
 def find_private(documents: DataFrame) -> DataFrame:
-    """Add ``spans`` (kind, start, end, value) to documents that have a ``text``: base spans, then terms.
+    """Add ``spans`` (kind, start, end, value) to documents that have a ``text``: base spans, then revealing terms wherever they occur.
 
     Null texts count as empty and equal texts get equal spans.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     keyed = documents.withColumn("spans", base_spans(text)).withColumn("text_key", F.xxhash64(text, F.length(text)))
-    terms = revealing_terms(keyed.select("text_key", text.alias("text"), "spans")).withColumnRenamed("text_key", "_key")
+    terms = cut_lineage(revealing_terms(keyed.select("text_key", text.alias("text"), "spans"))).withColumnRenamed("text_key", "_key")
     joined = keyed.join(terms, F.col("text_key") == F.col("_key"), "left")
-    spans = F.concat("spans", F.coalesce("terms", F.array().cast(_SPANS)))
+    lowered = F.transform(located(text, TERM, "term"), lambda t: t.withField("value", F.lower(t["value"])))
+    revealing = F.filter(lowered, lambda t: F.array_contains("terms", t["value"]))
+    spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", revealing))
     return joined.withColumn("spans", spans).drop("text_key", "_key", "terms")
 
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; overlapping spans leave the first one's."""
+def _bracketed(span: Column) -> Column:
+    return F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+
+
+def without_spans(text: Column, spans: Column, shown=_bracketed) -> Column:
+    """The text with each span replaced by what is ``shown`` for it; overlapping spans leave the first one's."""
     by_place = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
     def rebuilt(sorted_spans: Column) -> Column:
@@ -140,7 +160,7 @@ def without_spans(text: Column, spans: Column) -> Column:
 
         def part(span: Column, i: Column) -> Column:
             return bind(reached(i), lambda at: F.when(span["start"] < at, "").otherwise(
-                F.concat(F.substr(text, at + 1, span["start"] - at), F.lit("["), F.upper(span["kind"]), F.lit("]"))))
+                F.concat(F.substr(text, at + 1, span["start"] - at), shown(span))))
 
         return F.concat(F.array_join(F.transform(sorted_spans, part), ""), F.substr(text, reached(F.size(sorted_spans)) + 1))
 

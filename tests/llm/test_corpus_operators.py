@@ -252,6 +252,16 @@ def test_copies_change_no_private_spans(spark):
     assert once == again and "zanzibarov" in {s["value"] for s in again[texts[0]]}
 
 
+def test_terms_of_a_mail_domain(spark):
+    # Made-up names and addresses: one name stands far from ever different addresses of its firm, also at the start of a text.
+    firm = [f"Yq {' '.join(words(k, 40))} staff{k}@firm.example" for k in range(8)] + [f"{' '.join(words(50 + k, 5))} yq" for k in range(3)]
+    form = words(99, 60)
+    near = [" ".join([*form[:k], f"z{k}", *form[k + 1 :], "one@else.example"]) for k in range(60)]  # copies but for a word
+    table = spark.createDataFrame([(t,) for t in firm + near + [" ".join(words(200 + k, 40)) for k in range(300)]], "text string")
+    found = {r["text"]: {s["value"] for s in r["spans"] if s["kind"] == "term"} for r in private_data.find_private(table).collect()}
+    assert all(found[t] == {"yq"} for t in firm) and not any(v for t, v in found.items() if t not in firm)
+
+
 def test_archive_round_trip(spark, scratch):
     payloads = [(3, "http://a/ b", "x" * 1000), (1, None, "x" * 1000), (2, "", None), (4, "u", ""), (5, "u", "é" * 333 + "WARC/1.1\r\n\r\n")]
     table = spark.createDataFrame(payloads, "key long, url string, payload string")
