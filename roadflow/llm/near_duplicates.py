@@ -20,6 +20,7 @@ from pyspark.sql import Window
 
 from roadflow.llm.components import components
 from roadflow.llm.words import mixed, words_of
+from roadflow.operators.joins import broadcast_if_small
 from roadflow.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -68,13 +69,20 @@ def order_sketches(shingles: np.ndarray, sketches: int = SKETCHES, kept: int = K
     return out
 
 
+_SKETCHED = T.StructType([T.StructField("size", T.LongType()), T.StructField("sketches", T.ArrayType(T.LongType()))])
+
+
 def _sketch(texts: pa.Array) -> pa.Array:
-    rows = []
+    """How many shingles each text has, and its sketches."""
+    rows, sizes = [], []
     for words in words_of(texts):
         for a, b in zip(words.offsets[:-1], words.offsets[1:]):
-            rows.append(order_sketches(labelled_shingles(words.hashes[a:b])).view(np.int64))
+            shingles = labelled_shingles(words.hashes[a:b])
+            sizes.append(len(shingles))
+            rows.append(order_sketches(shingles).view(np.int64))
     ends = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int64)))
+    sketches = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int64)))
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), sketches], ["size", "sketches"])
 
 
 def alignment_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -104,7 +112,7 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return aligned / (total - aligned)
 
 
-@lru_cache(maxsize=256)
+@lru_cache(maxsize=16)  # rows arrive in the order of one of their texts
 def _shingles_of(text: str) -> np.ndarray:
     return labelled_shingles(next(words_of(pa.array([text]))).hashes)
 
@@ -115,9 +123,14 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of text keys that are similar enough."""
-    left = texts.select(F.col("key").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("key").alias("b"), F.col("text").alias("right"))
+    """The pairs (a, b) of text keys that are similar enough.  Only texts that a pair needs are moved."""
+    pairs = cut_lineage(pairs)
+
+    def needed(key: str, text: str) -> DataFrame:
+        keys = broadcast_if_small(pairs.select(key).distinct())
+        return texts.select(F.col("key").alias(key), F.col("text").alias(text)).join(keys, key, "left_semi")
+
+    left, right = needed("a", "left"), needed("b", "right")
     similarity = F.arrow_udf(_similar, T.DoubleType())("left", "right")
     return pairs.join(right, "b").join(left, "a").filter(similarity >= SIMILARITY).select("a", "b")
 
@@ -170,8 +183,8 @@ def classes(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("key", F.xxhash64("text"))
-    sketched = cut_lineage(texts.select("doc_id", "key", F.arrow_udf(_sketch, T.ArrayType(T.LongType()))("text").alias("sketches")))
-    members = sketched.select("key", F.explode("sketches").alias("sketch")).distinct()
+    sketched = cut_lineage(texts.select("doc_id", "key", F.arrow_udf(_sketch, _SKETCHED)("text").alias("s")).select("doc_id", "key", "s.*"))
+    members = sketched.select("key", "size", F.explode("sketches").alias("sketch")).distinct()
     sizes = members.groupBy("sketch").agg(F.count("*").alias("n")).filter("n > 1")
     members = cut_lineage(members.join(sizes, "sketch"))
     # The text whose sketches are the most common ones is the closest to what the others were copied from.
@@ -183,7 +196,7 @@ def classes(documents: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("sketch").orderBy(F.desc("common"), "key"))
 
     def heads(of: DataFrame, many: int) -> DataFrame:
-        return of.withColumn("rank", rank).filter(F.col("rank") <= many).select("sketch", F.col("key").alias("head"))
+        return of.withColumn("rank", rank).filter(F.col("rank") <= many).select("sketch", F.col("key").alias("head"), F.col("size").alias("_size"))
 
     def placed(of: DataFrame) -> DataFrame:
         named = found.withColumnRenamed("node", "key")
@@ -195,7 +208,8 @@ def classes(documents: DataFrame) -> DataFrame:
             first = placed(heads(members, 1).withColumnRenamed("head", "key")).select("sketch", F.col("component").alias("first"))
             left = cut_lineage(placed(left).join(first, "sketch").filter("component != first").select(members.columns))
         those = heads(members, many) if many else heads(left, HEADS)
-        pairs = left.join(those, "sketch").filter("key != head").select(F.greatest("head", "key").alias("a"), F.least("head", "key").alias("b"))
+        pairs = left.join(those, "sketch").filter("key != head AND 9 * least(size, _size) >= 4 * (size + _size)").select(
+            F.greatest("head", "key").alias("a"), F.least("head", "key").alias("b"))
         new = _verified(pairs.distinct(), compared)
         links = cut_lineage(new if links is None else links.unionAll(new))
         found = cut_lineage(components(links))

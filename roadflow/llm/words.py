@@ -85,6 +85,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         stop = min(stop, len(texts))
         yield row, data[ends[row] : ends[stop]], ends[row : stop + 1] - ends[row]
         row = stop
+    pa.default_memory_pool().release_unused()  # Python workers outlive their tasks
 
 
 def words_of(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Words]:
