@@ -123,16 +123,17 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of text keys that are similar enough.  Only texts that a pair needs are moved."""
-    pairs = cut_lineage(pairs)
-
-    def needed(key: str, text: str) -> DataFrame:
-        keys = broadcast_if_small(pairs.select(key).distinct())
-        return texts.select(F.col("key").alias(key), F.col("text").alias(text)).join(keys, key, "left_semi")
+    """The pairs (a, b) of text keys that are similar enough.
 
-    left, right = needed("a", "left"), needed("b", "right")
+    The pairs go to the texts where they are few enough to broadcast, and only
+    texts that a pair needs are moved to meet the others.
+    """
+    pairs = cut_lineage(pairs)
+    right = texts.select(F.col("key").alias("b"), F.col("text").alias("right")).join(broadcast_if_small(pairs), "b")
+    left = texts.select(F.col("key").alias("a"), F.col("text").alias("left"))
+    left = left.join(broadcast_if_small(pairs.select("a").distinct()), "a", "left_semi")
     similarity = F.arrow_udf(_similar, T.DoubleType())("left", "right")
-    return pairs.join(right, "b").join(left, "a").filter(similarity >= SIMILARITY).select("a", "b")
+    return right.join(left, "a").filter(similarity >= SIMILARITY).select("a", "b")
 
 
 def _shingles(texts: pa.Array) -> pa.Array:

@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 from roadflow.llm.words import text_slices
 
-KEPT_IDS = 4_000_000
-SLICE_BYTES = 1 << 22
+KEPT_IDS = 2_000_000
+SLICE_BYTES = 1 << 21
 ENCODED_TOGETHER = 4096
 # Bytes that begin no white space: ASCII signs, and UTF-8 lead bytes but those of U+0085, U+00A0 and the wide blanks.
 _BEGINS_WORD = np.array([32 < b < 127 or (b >= 0xC3 and b not in (0xE1, 0xE2, 0xE3)) for b in range(256)])
@@ -35,14 +37,18 @@ def gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nd
     return values[np.arange(int(sizes.sum())) + np.repeat(shift, sizes)]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> Tokenizer:
+    """The tokenizer alone, whose size is fixed, is kept by a Python worker."""
+    return Tokenizer.from_file(path)
+
+
 class TextEncoder:
     """Ids of texts by one tokenizer.  It remembers at most about KEPT_IDS ids, so make one for each task."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = _tokenizer(path)
         self._begins, self._sign = _BEGINS_WORD.copy(), _SIGN.copy()
         for control in self._tokenizer.get_added_tokens_decoder().values():
             signs = [b for b in control.content.encode() if _SIGN[b]]

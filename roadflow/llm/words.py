@@ -6,6 +6,7 @@ lower-cased text.  Null and empty texts have no words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -71,6 +72,14 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system: Python workers outlive their tasks and would hold it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into (first row, bytes, offsets) of about ``max_bytes``, whole texts only."""
     if isinstance(texts, pa.ChunkedArray):
@@ -85,7 +94,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         stop = min(stop, len(texts))
         yield row, data[ends[row] : ends[stop]], ends[row : stop + 1] - ends[row]
         row = stop
-    pa.default_memory_pool().release_unused()  # Python workers outlive their tasks
+    release_memory()
 
 
 def words_of(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Words]:
