@@ -35,7 +35,9 @@ _SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 _SIGN = np.array([chr(b) in "#$%&*|" for b in range(256)])
 _CLASS = ["part", "failed", "quality", "toxic"]
 _COUNTS = "part string, failed int, quality int, toxic int, n long"
-_STATE_STORE = {
+TEXTS_IN_MEMORY = 20_000_000
+"""Up to so many texts (about 2 GB over all executors), the state is held in memory; more are held on disk."""
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Each micro-batch stores its changes, not a whole copy of the state.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -117,14 +119,15 @@ def _retract(_, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]
     yield pd.concat(changes).groupby(_CLASS, as_index=False)["n"].sum()
 
 
-def start_audit(documents: DataFrame, labels: DataFrame, counts_folder: str, checkpoint: str, groups: int = 64) -> StreamingQuery:
+def start_audit(documents: DataFrame, labels: DataFrame, counts_folder: str, checkpoint: str, groups: int = 64, on_disk: bool = True) -> StreamingQuery:
     """Process the new files of the stream ``documents`` (doc_id, text, lang) and stop.
 
     Each micro-batch writes its changes of the counts to a folder of its own
     under ``counts_folder``, so a repeated batch replaces them.  Started again
     with the same ``checkpoint``, only files that arrived since are read.
     Texts are kept in so many ``groups`` by hash, which must not change for a
-    checkpoint; a group is held in memory while its texts are compared.
+    checkpoint; a group is held in memory while its texts are compared.  Neither
+    must ``on_disk``, which keeps the state in RocksDB, at some MB for each shuffle partition.
     """
     spark = documents.sparkSession
     marks = labels.groupBy("doc_id").agg(*(F.max(F.when(F.col(c) == 1, 1).otherwise(0)).alias(c) for c in ("quality", "toxic")))
@@ -141,8 +144,9 @@ def start_audit(documents: DataFrame, labels: DataFrame, counts_folder: str, che
     def store(batch: DataFrame, number: int) -> None:
         batch.groupBy(*_CLASS).agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{counts_folder}/batch={number}")
 
-    before = {name: spark.conf.get(name, None) for name in _STATE_STORE}
-    for name, value in _STATE_STORE.items():
+    settings = _STATE_ON_DISK if on_disk else {}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         return changes.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -185,10 +189,12 @@ def filter_interactions(spark, folder: str, batches: int = BATCHES) -> DataFrame
     """Audit the five filters over all documents, read in about ``batches`` micro-batches of whole files."""
     path = f"{folder}/documents.parquet"
     stored = spark.read.parquet(path)
-    files, groups = len(stored.inputFiles()), 1 + stored.count() // TEXTS_PER_GROUP
+    files, texts = len(stored.inputFiles()), stored.count()
     documents = read_message_stream(spark, path, max(1, -(-files // batches)))
     scratch = new_scratch(spark)
-    query = start_audit(documents, spark.read.parquet(f"{folder}/labels.parquet"), f"{scratch}/counts", f"{scratch}/progress", groups)
+    query = start_audit(
+        documents, spark.read.parquet(f"{folder}/labels.parquet"), f"{scratch}/counts", f"{scratch}/progress",
+        groups=1 + texts // TEXTS_PER_GROUP, on_disk=texts > TEXTS_IN_MEMORY)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -59,7 +59,8 @@ def audited(spark, folder):
 
 
 @pytest.mark.parametrize("later_first", [False, True])
-def test_interactions_match_counting(spark, scratch, later_first):
+def test_interactions_match_counting(spark, scratch, later_first, monkeypatch):
+    monkeypatch.setattr(filter_audit, "TEXTS_IN_MEMORY", 0 if later_first else 1000)
     rng = random.Random(7)
     texts = list(made_up_texts(rng, 25))
     documents = [(i, rng.choice([*texts, texts[0], None]), rng.choice(["en", "de", None, ""])) for i in range(120)]
