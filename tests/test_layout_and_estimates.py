@@ -68,6 +68,14 @@ def test_z_order_keeps_rows_and_reports_files(spark, scratch, loaded):
     assert stages.read_fact(store).groupBy(*S.FACT_COLUMNS).count().exceptAll(spark.read.parquet(f"{scratch}/before")).isEmpty()
 
 
+def test_z_order_of_an_empty_fact(spark, scratch):
+    store = TableStore(spark, scratch)
+    stages.ingest(store, delivery(spark, "not a date", 1, dt.datetime(2025, 5, 2)))
+    stages.build_star(store)
+    zorder.rewrite_fact(store)
+    assert zorder.files_to_open(store.read(S.FACT_TABLE)).collect() == []
+
+
 def test_mart_tasks_follow_the_dates_built(spark, scratch):
     store = TableStore(spark, scratch)
     days = [delivery(spark, f"{d:02d}/05/2025", 2, dt.datetime(2025, 5, 20), f"feed/{d}.csv") for d in range(1, 9)]
