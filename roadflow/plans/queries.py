@@ -24,6 +24,7 @@ from roadflow.operators import (
     models,
     regions,
     register,
+    revisions,
     site_days,
     sketches,
     spread,
@@ -70,6 +71,11 @@ def late_files(spark: SparkSession, folder: str) -> DataFrame:
     return audit.late_files(plan(spark, folder))
 
 
+def region_monthly_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    delivered = counts(spark, folder)
+    return revisions.region_monthly_revisions(delivered, loading.load_plan(delivered))
+
+
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     return audit.duplicate_lines(counts(spark, folder))
 

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow import schema as S
-from roadflow.operators import loading, sketches
+from roadflow.operators import feeds, loading, sketches
 from roadflow.plans import checks, stages, zorder
 from roadflow.plans.store import TableStore
 from roadflow.session import new_scratch
 from roadflow.sources import changing_files, tables
 
 DETECTOR_SKETCHES = "region_detector_sketches"
+MERGED_COUNTS = "merged_counts"
 DEFAULT_REFRESH_CUTOFF = dt.datetime(2025, 2, 1)
 DEFAULT_BACKFILL = (dt.date(2024, 12, 1), dt.date(2024, 12, 31))
 
@@ -85,6 +86,19 @@ def load_changing_files(spark: SparkSession, folder: str) -> DataFrame:
     return changing_files.load(new_store(spark), tables.delivered_files(spark, folder))
 
 
+def merge_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every detector's quarter-hour counts, taken from the daily files, then the live stream, then the
+    contractor's files; per detector and day, how many slots each feed gave."""
+    store = new_store(spark)
+    ranked = {
+        "file": loading.loaded_rows(tables.detector_counts(spark, folder)),
+        "live": feeds.live_days(tables.detector_stream(spark, folder)),
+        "contractor": feeds.file_days(tables.delivered_files(spark, folder)),
+    }
+    store.write(MERGED_COUNTS, feeds.merge(ranked), ["Date"])
+    return feeds.feed_shares(store.read(MERGED_COUNTS), list(ranked))
+
+
 def daily_refresh(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_REFRESH_CUTOFF) -> DataFrame:
     """Build from files that arrived before ``cutoff``, then refresh with the rest;
     the stored region mart."""

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("detector_counts", "detector_stream", "detector_register", "region_codes", "detector_capacity")
+TABLES = ("detector_counts", "detector_stream", "detector_register", "region_codes", "detector_capacity", "delivered_files")
 
 
 def duck(folder: str, sql: str):
