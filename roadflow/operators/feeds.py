@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadflow import schema as S
 from roadflow.functions.dates import feed_folder, parse_day_first
 from roadflow.operators.reconcile import current_messages
+from roadflow.session import cut_lineage
 from roadflow.sources.changing_files import read_lines
 
 DETECTOR_DAY = [S.SITE, S.DETECTOR, "Date"]
@@ -48,7 +49,9 @@ def file_days(files: DataFrame) -> DataFrame:
     or detector are left out; readings that are no whole numbers are missing.
     """
     file = F.struct(S.ARRIVED_AT, S.SOURCE_FILE, "file_id")  # in load order
-    lines = read_lines(files.select(file.alias(S.SOURCE_FILE), "content")).select(
+    # A few rows hold much text, so they are dealt to all tasks.  The lines are stored, as dates and readings both need them.
+    dealt = files.repartition("file_id").select(file.alias(S.SOURCE_FILE), "content")
+    lines = cut_lineage(read_lines(dealt)).select(
         F.col(S.SOURCE_FILE).alias("file"), "values",
         parse_day_first(F.try_element_at("values", F.lit(S.RAW_DATE))).alias("Date"),
     )
