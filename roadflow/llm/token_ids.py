@@ -8,9 +8,9 @@ joined together are therefore those of the whole text.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 
 from roadflow.llm.words import text_slices
 
-KEPT_IDS = 2_000_000
-SLICE_BYTES = 1 << 21
+KEPT_IDS = 8_000_000
+SLICE_BYTES = 1 << 22
 ENCODED_TOGETHER = 4096
 # Bytes that begin no white space: ASCII signs, and UTF-8 lead bytes but those of U+0085, U+00A0 and the wide blanks.
 _BEGINS_WORD = np.array([32 < b < 127 or (b >= 0xC3 and b not in (0xE1, 0xE2, 0xE3)) for b in range(256)])
@@ -71,20 +71,25 @@ class TextEncoder:
     def _learn(self, parts: pa.Array) -> np.ndarray:
         """Tokenise new parts; their rows among the known ones."""
         plain = pc.match_substring_regex(parts, f"^ ?[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
-        words = [w.translate(self._forms) for w in parts.filter(plain).to_pylist()]
-        tokenize = self._tokenizer.model.tokenize
-        known = {w: [t.id for t in tokenize(w)] for w in set(words)}
-        found = [known[w] for w in words]
         others = parts.filter(~plain)
+        # Flat arrays instead of a list for each word, which Python's garbage collector would visit again and again.
+        ids, sizes = array("I"), array("q")
+        forms, tokenize = self._forms, self._tokenizer.model.tokenize
+        for word in parts.filter(plain).to_pylist():
+            tokens = tokenize(word.translate(forms))
+            sizes.append(len(tokens))
+            ids.extend([t.id for t in tokens])
         for at in range(0, len(others), ENCODED_TOGETHER):
             some = others[at : at + ENCODED_TOGETHER].to_pylist()
-            found += [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                sizes.append(len(encoded))
+                ids.extend(encoded.ids)
         rows = np.empty(len(parts), np.int64)
         rows[np.argsort(~plain, kind="stable")] = np.arange(len(self._sizes), len(self._sizes) + len(parts))
         self._parts = pa.concat_arrays([self._parts, parts.filter(plain), others])
-        self._sizes = np.append(self._sizes, np.fromiter(map(len, found), np.int64, len(found)))
+        self._sizes = np.append(self._sizes, np.asarray(sizes, np.int64))
         self._starts = np.cumsum(self._sizes) - self._sizes
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(found), np.uint32))
+        self._ids = np.append(self._ids, np.asarray(ids, np.uint32))
         return rows
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
