@@ -11,6 +11,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ _BEGINS_WORD = np.array([32 < b < 127 or (b >= 0xC3 and b not in (0xE1, 0xE2, 0x
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 _SIGN = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
 _VISIBLE = _LETTER | _SIGN
+_ID = attrgetter("id")
 # Letters that tokenizers turn into other ones by themselves, whatever stands around them.
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïñòóôõöøùúûüýабвгдежзийклмнопрстуфхцчшщъыьэюяё"
 
@@ -74,11 +76,10 @@ class TextEncoder:
         others = parts.filter(~plain)
         # Flat arrays instead of a list for each word, which Python's garbage collector would visit again and again.
         ids, sizes = array("I"), array("q")
-        forms, tokenize = self._forms, self._tokenizer.model.tokenize
-        for word in parts.filter(plain).to_pylist():
-            tokens = tokenize(word.translate(forms))
+        words = "\n".join(parts.filter(plain).to_pylist()).translate(self._forms)
+        for tokens in map(self._tokenizer.model.tokenize, words.split("\n") if words else ()):
             sizes.append(len(tokens))
-            ids.extend([t.id for t in tokens])
+            ids.extend(map(_ID, tokens))
         for at in range(0, len(others), ENCODED_TOGETHER):
             some = others[at : at + ENCODED_TOGETHER].to_pylist()
             for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
