@@ -107,9 +107,10 @@ def fill_missing_readings(loaded: DataFrame) -> DataFrame:
         dates, counts = _matrix(days, last_day)
         found = completed(counts, np.array([d.weekday() for d in dates]))
         day, slot = np.nonzero(np.isnan(counts))
-        return pd.DataFrame({
+        gaps = pd.DataFrame({
             S.SITE: days[S.SITE].iloc[0], S.DETECTOR: days[S.DETECTOR].iloc[0], "Date": [dates[d] for d in day],
             "Hour": slot, "estimated_volume": found[day, slot]}).replace({np.nan: None})
+        return gaps.astype({"Date": object})  # without gaps the empty column would be one of numbers
 
     return slot_values(loaded).groupBy(S.SITE, S.DETECTOR).applyInPandas(
         fill, f"{S.SITE} int, {S.DETECTOR} int, Date date, Hour int, estimated_volume double")

@@ -111,6 +111,12 @@ def test_detector_without_readings_has_no_estimate(spark):
     assert len(found) == 98 and found[1, 0] is None and found[2, 95] == pytest.approx(5, abs=1) and found[3, 95] == pytest.approx(0, abs=1)
 
 
+def test_detector_without_gaps_has_no_rows(spark):
+    day = dt.date(2025, 5, 1)
+    frame = spark.createDataFrame([(1, 1, day, [5] * 96)], f"{S.SITE} int, {S.DETECTOR} int, Date date, readings array<int>")
+    assert filling.fill_missing_readings(frame).collect() == []
+
+
 def test_distinct_detectors_of_ranges(spark, loaded):
     found = sketches.distinct_detectors_any_range(sketches.daily_detector_sketches(loaded)).collect()
     days = {}
