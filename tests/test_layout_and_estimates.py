@@ -1,6 +1,7 @@
 """Z-ordered files, loading in any order, estimates for gaps and detector counts over ranges of dates."""
 
 import datetime as dt
+import hashlib
 import itertools
 
 import pyarrow.parquet as pq
@@ -76,6 +77,28 @@ def test_z_order_of_an_empty_fact(spark, scratch):
     assert zorder.files_to_open(store.read(S.FACT_TABLE)).collect() == []
 
 
+def test_fact_ids_take_no_space(spark, scratch):
+    store = TableStore(spark, scratch)
+    days = [delivery(spark, f"{d:02d}/05/2025", 2, dt.datetime(2025, 5, 20), f"feed/{d}.csv") for d in (1, 2)]
+    stages.ingest(store, days[0].unionByName(days[1]))
+    expected = {hashlib.sha256(f"7-2025-05-{d:02d}-{n}-{slot}".encode()).hexdigest() for d in (1, 2) for n in (1, 2, 3) for slot in range(S.SLOTS)}
+
+    def holds_all():
+        files = pq.ParquetDataset(store.current_path(S.FACT_TABLE)).fragments
+        assert all("Fact_ID" not in f.physical_schema.names for f in files)
+        assert stages.read_fact(store).columns == S.FACT_COLUMNS
+        assert {r["Fact_ID"] for r in stages.read_fact(store).collect()} == expected
+
+    stages.build_star(store)
+    holds_all()
+    stages.build_star(store, [dt.date(2025, 5, 2)])
+    holds_all()
+    stages.rewrite_fact_layout(store)
+    holds_all()
+    zorder.rewrite_fact(store)
+    holds_all()
+
+
 def test_mart_tasks_follow_the_dates_built(spark, scratch):
     store = TableStore(spark, scratch)
     days = [delivery(spark, f"{d:02d}/05/2025", 2, dt.datetime(2025, 5, 20), f"feed/{d}.csv") for d in range(1, 9)]
