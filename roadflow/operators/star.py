@@ -15,6 +15,8 @@ from roadflow import schema as S
 from roadflow.functions.dates import day_name, is_weekday
 from roadflow.functions.slots import clamp, detector_id, fact_id, time_label
 
+FACT_KEYS = ("Date", S.SITE, S.DETECTOR, S.REGION)
+
 # A hash can't be compressed: in each row it would take thirty times the space of all other columns.
 FACT_RULES = {
     "Fact_ID": f"sha2(concat_ws('-', CAST({S.SITE} AS STRING), date_format(Date, 'yyyy-MM-dd'),"
@@ -33,18 +35,36 @@ def fact(loaded: DataFrame) -> DataFrame:
         S.SITE, "Date", S.DETECTOR, S.REGION,
         F.posexplode("readings").alias("Hour", "reading"),
     )
-    return long.select(
+    return with_labels(long.withColumn("Volume", clamp("reading")))
+
+
+def with_labels(slots: DataFrame) -> DataFrame:
+    """The fact's columns from its keys, ``Hour`` and ``Volume``."""
+    return slots.select(
         F.col(S.SITE),
         F.col("Date"),
         F.col(S.DETECTOR),
         F.col(S.REGION),
-        clamp("reading").alias("Volume"),
+        F.col("Volume"),
         F.col("Hour").cast("int").alias("Hour"),
         time_label("Hour").alias("Time_Label"),
         fact_id(S.SITE, "Date", S.DETECTOR, "Hour").alias("Fact_ID"),
     )
 
 
+def dealt_by_day(fact: DataFrame, partitions: int) -> DataFrame:
+    """The fact's keys, Hour and Volume, dealt to tasks by ranges of Date, site and detector.
+
+    Hour and Volume travel as one number: rows of the same detector and day then
+    differ in a few bytes next to each other, which compress to half the space.
+    """
+    reading = F.coalesce("Volume", F.lit(-1)).cast("bigint") * 128 + F.col("Hour")  # a stored Volume is never negative
+    rows = fact.select(*FACT_KEYS, reading.alias("reading")).repartitionByRange(partitions, "Date", S.SITE, S.DETECTOR)
+    volume = F.shiftright("reading", 7).cast("int")
+    return rows.select(
+        *FACT_KEYS, F.col("reading").bitwiseAND(F.lit(127)).cast("int").alias("Hour"), F.when(volume >= 0, volume).alias("Volume"))
+
+
 def dim_region(rows: DataFrame) -> DataFrame:
     """Distinct region values exactly as reported; NULL and '' are rows of their own."""
     return rows.select(S.REGION).distinct()

@@ -162,7 +162,7 @@ def build_marts(store: TableStore, dates: Sequence[dt.date] | None = None, bands
     # instead satisfies the aggregation's clustering with the one shuffle,
     # balances by sampling, and lets each task write only a few date folders.
     n = mart_partitions(store, dates)
-    detector = marts.detector_volume(fact.repartitionByRange(n, "Date", S.SITE, S.DETECTOR))
+    detector = marts.detector_volume(star.dealt_by_day(fact, n))
     names = dict(zip(("region", "detector", "monthly", "flags"), S.MART_TABLES))
     if dates is None:
         store.write(names["detector"], detector, ("Date",))
@@ -245,7 +245,7 @@ def rewrite_fact_layout(store: TableStore, partitions: int | None = None) -> str
     """
     fact = read_fact(store)
     n = partitions or mart_partitions(store)
-    clustered = fact.repartitionByRange(n, "Date", S.SITE, S.DETECTOR).sortWithinPartitions(
+    clustered = star.with_labels(star.dealt_by_day(fact, n)).sortWithinPartitions(
         "Date", S.SITE, S.DETECTOR, "Hour"
     )
     return store.write(S.FACT_TABLE, clustered, ("Date",), rules=star.FACT_RULES)

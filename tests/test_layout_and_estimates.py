@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from roadflow import schema as S
-from roadflow.operators import filling, loading, sketches
+from roadflow.operators import filling, loading, sketches, star
 from roadflow.plans import queries, stages, zorder
 from roadflow.plans.store import TableStore
 from roadflow.sources import tables
@@ -99,6 +99,24 @@ def test_fact_ids_take_no_space(spark, scratch):
     holds_all()
 
 
+def test_dealing_the_fact_keeps_every_reading(spark):
+    day = dt.date(2025, 1, 2)
+    rows = [(1, day, 2, None, None, 0), (1, day, 2, "CTY1", 0, 95), (1, day, 3, "CTY1", 2**31 - 1, 95), (1, day, 3, "CTY1", 7, 1), (1, day, 3, "CTY1", 7, 1)]
+    fact = spark.createDataFrame(rows, f"{S.SITE} int, Date date, {S.DETECTOR} int, {S.REGION} string, Volume int, Hour int")
+    dealt = star.dealt_by_day(fact, 2)
+    assert dict(dealt.dtypes) == dict(fact.dtypes)
+    assert sorted(dealt.select(*fact.columns).collect(), key=repr) == sorted(fact.collect(), key=repr)
+
+
+def test_tasks_read_few_files_of_count_lines(spark, scratch):
+    spark.range(12).repartition(12).write.parquet(f"{scratch}/detector_counts.parquet")  # opening a file counts as 4 MB
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert tables.detector_counts(spark, scratch).rdd.getNumPartitions() >= 3
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_mart_tasks_follow_the_dates_built(spark, scratch):
     store = TableStore(spark, scratch)
     days = [delivery(spark, f"{d:02d}/05/2025", 2, dt.datetime(2025, 5, 20), f"feed/{d}.csv") for d in range(1, 9)]
