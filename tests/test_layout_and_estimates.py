@@ -109,7 +109,7 @@ def test_dealing_the_fact_keeps_every_reading(spark):
 
 
 def test_tasks_read_few_files_of_count_lines(spark, scratch):
-    spark.range(12).repartition(12).write.parquet(f"{scratch}/detector_counts.parquet")  # opening a file counts as 4 MB
+    spark.range(0, 6_000_000, 1, 12).select(F.rand(1)).write.parquet(f"{scratch}/detector_counts.parquet")  # 12 files of 4 MB
     spark.conf.set("spark.sql.files.minPartitionNum", "1")
     try:
         assert tables.detector_counts(spark, scratch).rdd.getNumPartitions() >= 3
