@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from roadflow import schema as S
 from roadflow.operators import loading, marts, register as lanes, star
+from roadflow.operators.joins import BROADCAST_ROW_LIMIT
 from roadflow.plans.store import TableStore
 from roadflow.session import cut_lineage
 
@@ -150,19 +151,21 @@ def mart_partitions(store: TableStore, dates: Sequence[dt.date] | None = None, b
 def build_marts(store: TableStore, dates: Sequence[dt.date] | None = None, bands=S.CONGESTION_BANDS) -> None:
     """Write the four marts from the stored fact.
 
-    The fact is shuffled once, into the detector mart; the region mart and the
+    The fact is aggregated once, into the detector mart; the region mart and the
     congestion mart are derived from the stored detector mart and the monthly
     mart from the stored region mart.  With ``dates`` only those dates'
     partitions are rewritten and the monthly mart (one row per region and
     month) is recomputed for their months from the stored region mart.
     """
     fact = _date_filter(store.read(S.FACT_TABLE), dates)
-    # The detector mart's keys are nearly unique per fact row, so map-side
-    # combining saves little; range-partitioning on (Date, site, detector)
-    # instead satisfies the aggregation's clustering with the one shuffle,
-    # balances by sampling, and lets each task write only a few date folders.
-    n = mart_partitions(store, dates)
-    detector = marts.detector_volume(star.dealt_by_day(fact, n))
+    repeated = cut_lineage(marts.repeated_days(fact))
+    if repeated.count() <= BROADCAST_ROW_LIMIT:
+        detector = marts.detector_volume_by_days(fact, repeated)
+    else:
+        # Most rows have to meet others: range-partitioning on (Date, site,
+        # detector) satisfies the aggregation's clustering with one shuffle,
+        # balances by sampling, and lets each task write only a few date folders.
+        detector = marts.detector_volume(star.dealt_by_day(fact, mart_partitions(store, dates)))
     names = dict(zip(("region", "detector", "monthly", "flags"), S.MART_TABLES))
     if dates is None:
         store.write(names["detector"], detector, ("Date",))

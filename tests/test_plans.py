@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from roadflow import schema as S
-from roadflow.operators import loading, star, wide
+from roadflow.operators import loading, marts, star, wide
 from roadflow.plans import queries, stages
 from roadflow.plans.store import TableStore
 from roadflow.sources import tables
@@ -46,3 +46,27 @@ def test_date_range_read_of_stored_fact_prunes_partitions(spark, scratch):
     plan = physical(window)
     assert "PartitionFilters: [isnotnull(Date" in plan
     assert "2024-12-01" in plan.split("PartitionFilters:", 1)[1].split("]", 1)[0]
+
+
+def test_marts_move_only_days_with_repeated_slots(spark):
+    day = dt.date(2025, 1, 2)
+    rows = [("R", 1, d, day, slot, d) for d in (1, 2) for slot in range(S.SLOTS)]
+    rows += [("R", 1, 2, day, 95, 4), (None, 1, 3, day, 0, 5), (None, 1, 3, day, 0, None), (None, 1, 4, day, 47, None), (None, 1, 4, day, 48, 1)]
+    fact = spark.createDataFrame(rows, f"{S.REGION} string, {S.SITE} int, {S.DETECTOR} int, Date date, Hour int, Volume int")
+    repeated = marts.repeated_days(fact)
+    assert sorted(r[S.DETECTOR] for r in repeated.collect()) == [2, 3]
+    mart = marts.detector_volume_by_days(fact, repeated)
+    assert dict(mart.dtypes) == dict(marts.detector_volume(fact).dtypes)
+    assert sorted(mart.collect(), key=repr) == sorted(marts.detector_volume(fact).collect(), key=repr)
+
+
+def test_marts_are_the_same_when_most_days_are_repeated(spark, scratch, monkeypatch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    stages.ingest(store, tables.detector_counts(spark, data_dir("sf0.001")))
+    stages.build_star(store)
+    found = []
+    for limit in (stages.BROADCAST_ROW_LIMIT, -1):
+        monkeypatch.setattr(stages, "BROADCAST_ROW_LIMIT", limit)
+        stages.build_marts(store)
+        found.append(sorted(stages.read_mart(store, S.MART_TABLES[1]).collect(), key=repr))
+    assert found[0] == found[1]
