@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow import schema as S
@@ -13,6 +13,7 @@ from roadflow.session import cut_lineage
 LEAST_DATES = 5
 LEAST_SHARE = 0.5
 WITHIN_SLOTS = 2  # 30 minutes
+SITES_EACH = 2048
 
 
 def onsets(detector_slots: DataFrame) -> DataFrame:
@@ -27,24 +28,68 @@ def onsets(detector_slots: DataFrame) -> DataFrame:
     return congested.withColumn("before", before).filter("before IS NULL OR before < slot - 1").drop("before")
 
 
+def _slot_bits(own: bool, first: int) -> Column:
+    """Slots ``first`` to ``first`` + 47 as bits: those of onsets, or those soon after one."""
+    side = "at = slot" if own else "at > slot"
+    return F.expr(f"coalesce(bit_or(CASE WHEN {side} AND at BETWEEN {first} AND {first + 47} THEN shiftleft(1L, at - {first}) END), 0L)")
+
+
+def _compare(least_dates: int, least_share: float):
+    """For two sets of sites with a row per site and date: the pairs whose second site follows the first often enough."""
+
+    def pairs(earlier, later):
+        import numpy as np
+        import pandas as pd
+
+        dates, at = np.unique(np.concatenate([earlier["day"], later["day"]]), return_inverse=True)
+        sites, column = np.unique(later["site"], return_inverse=True)
+        low, high = (np.zeros((len(dates), len(sites)), "int64") for _ in range(2))
+        low[at[len(earlier):], column] = later["low"]
+        high[at[len(earlier):], column] = later["high"]
+        found = []
+        for site, rows in earlier.groupby("site").indices.items():
+            after_low, after_high = (earlier[c].to_numpy()[rows][:, None] for c in ("after_low", "after_high"))
+            days = at[rows]
+            followed = np.count_nonzero((low[days] & after_low) | (high[days] & after_high), axis=0)
+            enough = (followed >= max(least_dates, 1)) & (followed / len(rows) >= least_share) & (sites != site)
+            found.append(pd.DataFrame({"from_site": site, "to_site": sites[enough], "from_dates": len(rows), "spread_dates": followed[enough]}))
+        result = pd.concat(found) if found and len(later) else pd.DataFrame(columns=["from_site", "to_site", "from_dates", "spread_dates"])
+        result.insert(0, "key", earlier["key"].iloc[0] if len(earlier) else "")
+        return result
+
+    return pairs
+
+
 def congestion_spread(
-    detector_slots: DataFrame, least_dates: int = LEAST_DATES, least_share: float = LEAST_SHARE, within: int = WITHIN_SLOTS
+    detector_slots: DataFrame, least_dates: int = LEAST_DATES, least_share: float = LEAST_SHARE, within: int = WITHIN_SLOTS,
+    sites_each: int = SITES_EACH,
 ) -> DataFrame:
     """Ordered pairs of sites of a region where the second becomes congested within ``within`` slots after the first.
 
     Sites with an onset on too few dates can't be in a pair and are left out
-    before sites meet; they then only meet on the same Date and slot.
+    before sites meet.  The number of pairs grows with the square of a region's
+    sites, so a site's onsets of a date are kept as bits and two sites are compared
+    by one operation per date.  Large regions are cut into parts of about
+    ``sites_each`` sites, and each two parts are compared by a task of their own.
     """
     starts = cut_lineage(onsets(detector_slots))
-    dates = starts.groupBy("region_key", S.SITE).agg(F.count_distinct("Date").alias("from_dates")).filter(F.col("from_dates") >= least_dates)
     key = F.coalesce(F.concat(F.lit("="), "region_key"), F.lit(""))  # NULL is a region of its own
-    often = starts.withColumn("key", key).join(dates.select(key.alias("key"), S.SITE, "from_dates"), ["key", S.SITE])
-    earlier = often.select(
-        "key", "region_key", "Date", F.col(S.SITE).alias("from_site"), "from_dates",
-        F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + within)).alias("slot"))
-    later = often.select("key", "Date", "slot", F.col(S.SITE).alias("to_site"))
-    followed = earlier.join(later, ["key", "Date", "slot"]).filter("from_site != to_site")
-    pairs = followed.groupBy("region_key", "from_site", "to_site", "from_dates").agg(F.count_distinct("Date").alias("spread_dates"))
-    share = F.col("spread_dates") / F.col("from_dates")
-    return pairs.withColumn("share", share).filter((F.col("spread_dates") >= least_dates) & (share >= least_share)).select(
-        "region_key", "from_site", "to_site", "from_dates", "spread_dates", "share")
+    near = starts.select(
+        key.alias("key"), F.col(S.SITE).alias("site"), F.unix_date("Date").alias("day"), "slot",
+        F.explode(F.sequence("slot", F.col("slot") + within)).alias("at"))
+    days = cut_lineage(near.groupBy("key", "site", "day").agg(
+        _slot_bits(True, 0).alias("low"), _slot_bits(True, 48).alias("high"),
+        _slot_bits(False, 0).alias("after_low"), _slot_bits(False, 48).alias("after_high")))
+    often = days.groupBy("key", "site").count().filter(F.col("count") >= least_dates)
+    parts = often.groupBy("key").agg(F.ceil(F.count("*") / sites_each).cast("int").alias("parts"))
+    dealt = days.join(often, ["key", "site"]).join(parts, "key").withColumn("part", F.expr("pmod(hash(site), parts)"))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    shared = [F.col(c).alias(c) for c in ("key", "site", "day")]  # columns of their own on each side
+    earlier = dealt.select(*shared, F.col("part").alias("first"), other.alias("second"), "after_low", "after_high")
+    later = dealt.select(*shared, other.alias("first"), F.col("part").alias("second"), "low", "high")
+    meeting = ["key", "first", "second"]
+    pairs = earlier.groupBy(*meeting).cogroup(later.groupBy(*meeting)).applyInPandas(
+        _compare(least_dates, least_share), "key string, from_site int, to_site int, from_dates bigint, spread_dates bigint")
+    return pairs.select(
+        F.expr("CASE WHEN key != '' THEN substring(key, 2) END").alias("region_key"), "from_site", "to_site", "from_dates", "spread_dates",
+        (F.col("spread_dates") / F.col("from_dates")).alias("share"))

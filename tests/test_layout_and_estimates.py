@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from roadflow import schema as S
-from roadflow.operators import filling, loading, sketches, star
+from roadflow.operators import filling, loading, sketches, spread, star
 from roadflow.plans import queries, stages, zorder
 from roadflow.plans.store import TableStore
 from roadflow.sources import tables
@@ -167,3 +167,14 @@ def test_distinct_detectors_of_ranges(spark, loaded):
     for region, first, last, estimate in found:
         exact = len(set().union(*(seen for day, seen in days[region].items() if first <= day <= last)))
         assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_congestion_spread_in_parts(spark):
+    # Made-up sites: 2 and 3 follow 1 by one and two slots, over the middle of the day; 4 follows too late, 5 at the same time.
+    starts = {1: 47, 2: 48, 3: 49, 4: 50, 5: 47}
+    rows = [("R", site, 1, dt.date(2025, 5, d), [60 if slot == at else 5 for slot in range(S.SLOTS)]) for site, at in starts.items() for d in range(1, 7)]
+    slots = spark.createDataFrame(rows, f"{S.REGION} string, {S.SITE} int, {S.DETECTOR} int, Date date, sums array<bigint>")
+    for sites_each in (1, 100):
+        found = spread.congestion_spread(slots, sites_each=sites_each).collect()
+        assert {(r["from_site"], r["to_site"]) for r in found} == {(1, 2), (1, 3), (5, 2), (5, 3), (2, 3), (2, 4), (3, 4)}
+        assert {tuple(r)[3:] for r in found} == {(6, 6, 1.0)} and {r["region_key"] for r in found} == {"R"}
