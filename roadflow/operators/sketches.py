@@ -16,9 +16,10 @@ from roadflow import schema as S
 from roadflow.functions.regions import region_key
 from roadflow.functions.slots import clamp
 from roadflow.operators.wide import group_totals
-from roadflow.session import cut_lineage
+from roadflow.session import cut_lineage, setting
 
 PERCENTILES = (0.5, 0.9, 0.99)
+SKETCHES_PER_TASK = 10_000
 SKETCH_PRECISION = 14  # 2 ** 14 registers: a standard error of about 0.8 %
 
 
@@ -41,12 +42,16 @@ def approx_volume_percentiles(loaded: DataFrame, accuracy: int = 1000) -> DataFr
     """Median, 90th and 99th percentile slot volume per region from quantile sketches.
 
     ``accuracy`` 1000 bounds the rank error by n/1000, a tenth of the 1% allowed.
+    A task keeps a sketch for each region it meets.  By default Spark sorts all
+    further readings on disk when a task meets over 128 regions.
     """
     values = _volumes(loaded, S.REGION)
     agg = values.groupBy(S.REGION).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_values"),
         F.percentile_approx("v", list(PERCENTILES), accuracy).alias("p"),
     )
+    with setting(loaded.sparkSession, "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", str(SKETCHES_PER_TASK)):
+        agg = cut_lineage(agg)
     return agg.select(
         S.REGION, "n_values", *[F.col("p")[i].cast("int").alias(n) for i, n in enumerate(("p50", "p90", "p99"))]
     )

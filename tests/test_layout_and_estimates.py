@@ -178,3 +178,13 @@ def test_congestion_spread_in_parts(spark):
         found = spread.congestion_spread(slots, sites_each=sites_each).collect()
         assert {(r["from_site"], r["to_site"]) for r in found} == {(1, 2), (1, 3), (5, 2), (5, 3), (2, 3), (2, 4), (3, 4)}
         assert {tuple(r)[3:] for r in found} == {(6, 6, 1.0)} and {r["region_key"] for r in found} == {"R"}
+
+
+def test_percentiles_keep_a_sketch_for_each_of_many_regions(spark, monkeypatch):
+    name = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    before, seen = spark.conf.get(name), []
+    monkeypatch.setattr(sketches, "cut_lineage", lambda df: seen.append(int(spark.conf.get(name))) or df)
+    frame = spark.createDataFrame([(f"R{n}", [n] * S.SLOTS) for n in range(300)], f"{S.REGION} string, readings array<int>")
+    found = sketches.approx_volume_percentiles(frame).collect()
+    assert {tuple(r) for r in found} == {(f"R{n}", 96, n, n, n) for n in range(300)}
+    assert seen[0] >= 300 and spark.conf.get(name) == before
