@@ -105,7 +105,9 @@ def revealing_terms(documents: DataFrame) -> DataFrame:
     outside = without_spans(F.col("text"), F.col("spans"), lambda span: F.lit(" "))
     words = F.split(F.lower(outside), r"[^\p{L}\p{N}]+")
     hashes = F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
-    texts = cut_lineage(documents.select("text_key", hashes.alias("hashes")).dropDuplicates(["text_key"]))
+    # Copies stay where they are, as moving all words to find them would take more space than the texts.
+    texts = cut_lineage(documents.select("text_key", hashes.alias("hashes")))
+    repeated = cut_lineage(texts.groupBy("text_key").agg(F.count("*").alias("copies")).filter("copies > 1"))
     holders = documents.filter(F.size("spans") > 0).dropDuplicates(["text_key"])
     holders = cut_lineage(holders.select("text_key", entities(F.col("spans")).alias("entities"), words.alias("words")))
 
@@ -115,15 +117,16 @@ def revealing_terms(documents: DataFrame) -> DataFrame:
     contexts = F.count_distinct("context")
     recurring = placed.groupBy("term").agg(contexts.alias("contexts"), F.count_distinct("text_key").alias("with_any"))
     recurring = cut_lineage(recurring.filter(F.col("contexts") >= LEAST_CONTEXTS).select(F.xxhash64("term").alias("hash"), "term", "with_any"))
-    uses = texts.select(F.explode("hashes").alias("hash")).join(broadcast_if_small(recurring.select("hash")), "hash", "left_semi")
-    uses = uses.groupBy("hash").agg(F.count("*").alias("with_term"))
+    uses = texts.join(broadcast_if_small(repeated), "text_key", "left").select("copies", F.explode("hashes").alias("hash"))
+    uses = uses.join(broadcast_if_small(recurring.select("hash")), "hash", "left_semi").groupBy("hash", "copies").agg(F.count("*").alias("n"))
+    uses = uses.groupBy("hash").agg(F.sum(F.expr("n div coalesce(copies, 1)")).alias("with_term"))
     likely = cut_lineage(recurring.join(uses, "hash").filter(F.col("with_any") >= LEAST_SHARE * F.col("with_term")))
 
     values = holders.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("with_value"))
     pairs = placed.join(likely, "term").select("text_key", "context", "term", "hash", "with_term", F.explode("entities").alias("entity"))
     pairs = pairs.groupBy("entity", "term", "hash", "with_term").agg(contexts.alias("contexts"), F.count_distinct("text_key").alias("both"))
     share = F.col("both") / F.col("with_term")
-    bits = F.log2(share * texts.count() / F.col("with_value"))
+    bits = F.log2(share * texts.select("text_key").distinct().count() / F.col("with_value"))
     several = F.col("contexts") >= F.greatest(F.lit(LEAST_CONTEXTS), LEAST_CONTEXT_SHARE * F.col("both"))
     flagged = pairs.filter(several).join(values, "entity").filter((share >= LEAST_SHARE) & (bits >= LEAST_BITS))
     flagged = cut_lineage(flagged.select("hash", "term").distinct())
