@@ -185,15 +185,15 @@ def classes(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("key", F.xxhash64("text"))
     sketched = cut_lineage(texts.select("doc_id", "key", F.arrow_udf(_sketch, _SKETCHED)("text").alias("s")).select("doc_id", "key", "s.*"))
-    members = sketched.select("key", "size", F.explode("sketches").alias("sketch")).distinct()
+    members = sketched.dropDuplicates(["key"]).select("key", "size", F.explode(F.array_distinct("sketches")).alias("sketch"))
     sizes = members.groupBy("sketch").agg(F.count("*").alias("n")).filter("n > 1")
     members = cut_lineage(members.join(sizes, "sketch"))
     # The text whose sketches are the most common ones is the closest to what the others were copied from.
     central = members.groupBy("key").agg(F.sum("n").alias("common"))
     members = cut_lineage(members.drop("n").join(central, "key"))
-    near = members.select("key").distinct()
+    near = cut_lineage(members.select("key").distinct())
     # Texts that share a sketch with none stay where they are.
-    compared = cut_lineage(texts.select("key", "text").join(near, "key", "left_semi").dropDuplicates(["key"]))
+    compared = cut_lineage(texts.select("key", "text").join(broadcast_if_small(near), "key", "left_semi").dropDuplicates(["key"]))
     rank = F.row_number().over(Window.partitionBy("sketch").orderBy(F.desc("common"), "key"))
 
     def heads(of: DataFrame, many: int) -> DataFrame:

@@ -15,7 +15,7 @@ from roadflow.llm import chat, components, decontamination, html_text, near_dupl
 from roadflow.llm import repeated_text, toxicity, warc
 from roadflow.llm.suffix_groups import common_prefixes, suffix_array
 from roadflow.llm.token_ids import TextEncoder
-from roadflow.session import cut_lineage
+from roadflow.session import cut_lineage, setting
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, source string, spans string, length int"  # with names that operators use inside
@@ -266,6 +266,20 @@ def test_words_of_texts_stay_where_they_are(spark, monkeypatch):
     assert of_all_texts and not any("Exchange" in plan for plan in of_all_texts)
 
 
+def test_texts_without_a_near_one_are_not_moved(spark, documents, monkeypatch):
+    plans = []
+
+    def stored(df):
+        plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString()))
+        return cut_lineage(df)
+
+    monkeypatch.setattr(near_duplicates, "cut_lineage", stored)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):  # as for keys of many texts
+        near_duplicates.classes(documents).collect()
+    of_texts = [plan for columns, plan in plans if columns == ["key", "text"]]
+    assert of_texts and all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in of_texts)
+
+
 def test_terms_of_a_mail_domain(spark):
     # Made-up names and addresses: one name stands far from ever different addresses of its firm, also at the start of a text.
     firm = [f"Yq {' '.join(words(k, 40))} staff{k}@firm.example" for k in range(8)] + [f"{' '.join(words(50 + k, 5))} yq" for k in range(3)]
