@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from roadflow import schema as S
+from roadflow import session
 from roadflow.operators import loading, marts, star, wide
 from roadflow.plans import queries, stages
 from roadflow.plans.store import TableStore
@@ -30,6 +32,18 @@ def test_slot_marts_run_in_the_jvm_with_one_shuffle(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_sums_of_larger_tables_are_merged_by_more_tasks(spark, monkeypatch):
+    def merging_tasks() -> int:
+        plan = physical(queries.detector_volume(spark, data_dir("sf0.001")))
+        return max(int(n) for n in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ENSURE", plan))
+
+    assert merging_tasks() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(session, "MERGE_BYTES", 1_000)  # as if the table were some thousand times as large
+    assert merging_tasks() > 50
+    monkeypatch.undo()
+    assert merging_tasks() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_count_scan_reads_only_needed_columns(spark):
     counts = tables.detector_counts(spark, data_dir("sf0.001"))
     per_region = wide.group_totals(loading.loaded_rows(counts), [S.REGION], "v")
